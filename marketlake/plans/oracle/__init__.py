@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``<job>.sql`` file is a self-contained query over the input tables,
+registered as views under their names.  The test suite runs the Spark job and
+the SQL on the same tables and compares the results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> SQL text, for every ``.sql`` file in this folder."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))

@@ -127,7 +127,7 @@ def apply_load_runs_one_by_one(spark: SparkSession, lake_rows: DataFrame, wh: W.
         run_weekly_load(spark, lake_rows, wh, as_of, load_ts)
 
 
-def _fresh_warehouse(spark: SparkSession, tables_dir: str, label: str) -> W.Warehouse:
+def fresh_warehouse(spark: SparkSession, tables_dir: str, label: str) -> W.Warehouse:
     wh = W.Warehouse(scratch_path(spark, label))
     seed_warehouse(spark, wh, read_table(spark, tables_dir, "held_dates"),
                    read_table(spark, tables_dir, "held_instruments"))
@@ -141,7 +141,7 @@ def weekly_load(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEF
     With ``warehouse`` unset, a new warehouse is made under the session's shared
     checkpoint folder.
     """
-    wh = W.Warehouse(warehouse) if warehouse else _fresh_warehouse(spark, tables_dir, "weekly-load")
+    wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "weekly-load")
     run_weekly_load(spark, read_table(spark, tables_dir, "lake_rows"), wh, to_date_value(as_of),
                     to_timestamp_value(load_ts), database=catalog_name(wh))
     return W.read_fact(spark, wh)
@@ -161,7 +161,7 @@ def backfill_weeks(spark: SparkSession, tables_dir: str, warehouse: str | None =
     """
     runs = (read_table(spark, tables_dir, "load_runs").select("as_of", "load_ts")
             .orderBy("load_ts", "run_id").collect())
-    wh = W.Warehouse(warehouse) if warehouse else _fresh_warehouse(spark, tables_dir, "backfill")
+    wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "backfill")
     apply_load_runs(spark, read_table(spark, tables_dir, "lake_rows"), wh,
                     [(r.as_of, r.load_ts) for r in runs])
     return W.read_fact(spark, wh)
@@ -178,7 +178,7 @@ def late_bar_reload(spark: SparkSession, tables_dir: str,
     """
     lake = read_table(spark, tables_dir, "lake_rows")
     late = quality.late_landed_bars(lake).select("reload_as_of").distinct().orderBy("reload_as_of").collect()
-    wh = W.Warehouse(warehouse) if warehouse else _fresh_warehouse(spark, tables_dir, "late-reload")
+    wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "late-reload")
     apply_load_runs(spark, lake, wh, [(r.reload_as_of, to_timestamp_value(load_ts)) for r in late])
     return W.read_fact(spark, wh)
 
@@ -264,7 +264,7 @@ def load_fact_class(spark: SparkSession, tables_dir: str, asset_class: str,
                     warehouse: str | None = None) -> DataFrame:
     """Load one class's window rows into the fact table of a warehouse seeded with the
     held dimensions, replacing only the partitions written; returns the rows written."""
-    wh = W.Warehouse(warehouse) if warehouse else _fresh_warehouse(spark, tables_dir, f"fact-{asset_class}")
+    wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, f"fact-{asset_class}")
     run_weekly_load(spark, read_table(spark, tables_dir, "lake_rows"), wh, to_date_value(as_of),
                     to_timestamp_value(load_ts), steps=(asset_class,))
     return W.read_fact(spark, wh).where(F.col("instrument_type") == asset_class)
