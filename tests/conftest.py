@@ -51,6 +51,8 @@ def canon(v):
     """A comparable, hashable form of one value: floats rounded, times as text, NULL/NaN as None."""
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(canon(x) for x in list(v))
     try:
         import pandas as pd
         if v is pd.NaT or (not isinstance(v, (list, tuple, str)) and pd.isna(v)):
