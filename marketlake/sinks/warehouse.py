@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -35,6 +36,15 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/fact_market_data"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table folder exists (resolving a path lists it; no Spark job runs)."""
+    try:
+        spark.read.format("parquet").schema("x INT").load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def create_tables(spark: SparkSession, wh: Warehouse) -> None:
     """Create any missing table as an empty, typed Parquet table (existing ones are untouched)."""
     for path, schema, parts in (
@@ -42,6 +52,8 @@ def create_tables(spark: SparkSession, wh: Warehouse) -> None:
         (wh.dim_instrument, schemas.DIM_INSTRUMENT, ()),
         (wh.fact_market_data, schemas.FACT_MARKET_DATA, schemas.FACT_PARTITIONS),
     ):
+        if table_exists(spark, path):
+            continue
         writer = spark.createDataFrame([], schema).write.mode("ignore")
         if parts:
             writer = writer.partitionBy(*parts)
