@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marketlake.plans import analytics, analytics_sql
-from conftest import assert_same, duck
+from compare import assert_same, duck
 
 CASES = {
     "typed_lake_bars": (analytics.typed_lake_bars_job, analytics_sql.TYPED_LAKE_BARS),
