@@ -197,7 +197,11 @@ COUNTS_OUT = "dataset STRING, bar_date DATE, on_time LONG"
 
 def _count_until_final(key, batches, state):
     """Per (dataset, bar date): add on-time rows until the watermark passes the
-    lateness bound, then emit the final count once and drop the state."""
+    lateness bound, then emit the final count once and drop the state.
+
+    Rows without a bar date (idle-source heartbeats) reach the operator only so
+    that the watermark moves; they form no group.
+    """
     import pandas as pd
 
     dataset, day = key
@@ -206,14 +210,18 @@ def _count_until_final(key, batches, state):
         state.remove()
         yield pd.DataFrame({"dataset": [dataset], "bar_date": [day], "on_time": [count]})
         return
-    total = state.get[0] if state.exists else 0
+    if day is None:
+        return
+    added = 0
     deadline_ms = None
     for pdf in batches:
-        total += len(pdf)
+        added += int(pdf["on_time"].sum())
         deadline_ms = int(pdf["deadline_ms"].iloc[0])
+    if not state.exists and added == 0:
+        return
+    total = (state.get[0] if state.exists else 0) + added
     state.update((total,))
-    if deadline_ms is not None:
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
+    state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
 
 
 def stream_daily_bar_counts(spark: SparkSession, source: str, out_root: str, checkpoint_root: str,
@@ -224,27 +232,27 @@ def stream_daily_bar_counts(spark: SparkSession, source: str, out_root: str, che
     ``bar_date + lateness_days + 1``.  On-time rows are counted in per-group
     state keyed by (dataset, bar date); the event-time watermark follows
     ``landed_at``, and a group's count is emitted once, when the watermark
-    passes its bound, so each emitted count is final.  Late rows never reach
-    the state: a second query writes them to the late side table.
+    passes its bound, so each emitted count is final.  Late rows never enter
+    the count: a second query writes them to the late side table.
     """
     from ..session import ship_package
 
     ship_package(spark)
     stream = read_file_stream(spark, source, LAKE_ROW_SCHEMA, files_per_batch)
-    dated = (stream.withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
-             .withWatermark("landed_ts", "0 seconds")
-             .withColumn("bar_date", bar_date_expr()).where(F.col("bar_date").isNotNull()))
     bound_day = F.date_add("bar_date", lateness_days + 1)
-    marked = dated.withColumn("on_time", F.col("landed_at") < bound_day.cast("timestamp_ntz"))
-    on_time = (marked.where("on_time")
+    marked = (stream.withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
+              .withColumn("bar_date", bar_date_expr())
+              .withColumn("on_time", F.coalesce(F.col("landed_at") < bound_day.cast("timestamp_ntz"), F.lit(False))))
+    counted = (marked.withWatermark("landed_ts", "0 seconds")
                .withColumn("deadline_ms", F.unix_millis(bound_day.cast("timestamp")))
-               .select("dataset", "bar_date", "deadline_ms", "landed_ts")
+               .select("dataset", "bar_date", "deadline_ms", F.col("on_time").cast("int").alias("on_time"),
+                       "landed_ts")
                .groupBy("dataset", "bar_date")
                .applyInPandasWithState(_count_until_final, COUNTS_OUT, COUNTS_STATE, "append",
                                        GroupStateTimeout.EventTimeTimeout))
-    finals = (on_time.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint_root}/final")
+    finals = (counted.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint_root}/final")
               .format("parquet").option("path", f"{out_root}/final").start())
-    late = (marked.where(~F.col("on_time")).drop("on_time", "landed_ts")
+    late = (marked.where(F.col("bar_date").isNotNull() & ~F.col("on_time")).drop("on_time", "landed_ts")
             .writeStream.option("checkpointLocation", f"{checkpoint_root}/late")
             .format("parquet").option("path", f"{out_root}/late").start())
     return finals, late
