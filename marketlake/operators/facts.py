@@ -18,7 +18,7 @@ def fact_rows(window: DataFrame, dim_instrument: DataFrame, dim_date: DataFrame,
 
     One row per (lake row, instrument row of the same symbol and type, date row
     of the bar date): unmatched rows drop out, repeated rows on either side
-    multiply.  Both dimensions are small Parquet reference tables: the planner
+    multiply.  Both dimensions are small Parquet lookup tables: the planner
     sizes them from their files and broadcasts them while they stay under the
     broadcast threshold, so the lake rows are never shuffled for the join; a
     dimension that outgrows the threshold falls back to a shuffled join.

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is shipped whole to every executor.  Dimension and
-# reference tables (listing, watch list, dates, instruments) sit far below it.
+# lookup tables (listing, watch list, dates, instruments) sit far below it.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``limit`` rows.
 
-    Meant for reference tables read straight from storage, whose count is a
+    Meant for lookup tables read straight from storage, whose count is a
     cheap metadata scan.  Beyond the limit the frame is returned unmarked, and
     the planner falls back to a shuffled join (adaptive execution may still
     broadcast it if its measured size turns out small).  Derived frames should

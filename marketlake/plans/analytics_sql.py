@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lake analytics in :mod:`analytics`.
+"""Expected-result SQL (DuckDB dialect) for the lake analytics in :mod:`analytics`.
 
 Each constant is a complete query over the input tables registered as views
 under their names.  The shared fragments spell out the typed rows, the clean

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audit jobs in :mod:`audits`.
+"""Expected-result SQL (DuckDB dialect) for the audit jobs in :mod:`audits`.
 
 Each constant is a complete query over the input tables registered as views
 under their names; the typed-row and clean-bar fragments are shared with the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest jobs in :mod:`ingest_jobs`, default run
+"""Expected-result SQL (DuckDB dialect) for the ingest jobs in :mod:`ingest_jobs`, default run
 date 2024-08-12 (responses of the week starting Monday 2024-08-05)."""
 
 LATEST_RESPONSE = """

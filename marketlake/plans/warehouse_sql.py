@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse jobs in :mod:`warehouse_jobs`.
+"""Expected-result SQL (DuckDB dialect) for the warehouse jobs in :mod:`warehouse_jobs`.
 
 The defaults are those of the jobs: run date 2024-08-12 (last week is
 2024-07-29 to 2024-08-02) and load time 2024-08-12 14:40:00.

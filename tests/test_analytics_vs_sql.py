@@ -1,4 +1,4 @@
-"""Each lake analytic against its reference SQL, on the small tables and on the odd ones."""
+"""Each lake analytic against its expected-result SQL, on the small tables and on the odd ones."""
 
 from __future__ import annotations
 
