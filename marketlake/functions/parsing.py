@@ -93,3 +93,17 @@ def wall_clock_text(bar_time: ColumnOrName, utc_offset_minutes: ColumnOrName) ->
     mm = F.lpad((F.abs(m) % 60).cast("string"), 2, "0")
     timed = F.concat(F.substring(t.cast("string"), 1, 19), sign, hh, F.lit(":"), mm)
     return F.when(m.isNull(), t.cast("date").cast("string")).otherwise(timed)
+
+
+def date_text_between(lo, hi, extra_field: str = "extra_field", date_str: str = "date_str") -> Column:
+    """A scan-level filter implied by ``bar_date() BETWEEN lo AND hi``.
+
+    Strict ``yyyy-MM-dd`` text sorts like the date it names, so a row whose bar
+    date lies in [lo, hi] has date text between ``lo`` and ``hi`` followed by
+    anything.  Written on the raw columns with IS NULL tests, the predicate is
+    pushed into the Parquet scan, where row-group statistics skip data outside
+    the range; the exact ``bar_date`` test still runs afterwards.
+    """
+    lo_s, hi_s = lo.isoformat(), hi.isoformat() + "\uffff"
+    x, d = F.col(extra_field), F.col(date_str)
+    return (x.isNotNull() & (x >= lo_s) & (x <= hi_s)) | (x.isNull() & (d >= lo_s) & (d <= hi_s))

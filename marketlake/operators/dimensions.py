@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import assets
 from ..functions.calendar import date_dimension_columns, previous_week_dates
 from ..functions.keys import class_instrument_columns, instrument_key
+from ..functions.parsing import date_text_between
 from .typed import typed_lake_bars
 
 
@@ -38,7 +39,8 @@ def present_symbol(symbol: str = "symbol"):
 def window_rows(lake_rows: DataFrame, as_of: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed lake rows whose bar date lies in the Monday-to-Friday week before ``as_of``'s week."""
     monday, friday, _ = previous_week_dates(as_of)
-    return typed_lake_bars(lake_rows, keep=keep).where(F.col("bar_date").between(F.lit(monday), F.lit(friday)))
+    near = lake_rows.where(date_text_between(monday, friday))
+    return typed_lake_bars(near, keep=keep).where(F.col("bar_date").between(F.lit(monday), F.lit(friday)))
 
 
 def date_rows(bar_dates: DataFrame, column: str = "bar_date") -> DataFrame:

@@ -23,6 +23,7 @@ from ..operators import dimensions as dims
 from ..operators import quality
 from ..operators.facts import fact_rows, resolve_fact_keys
 from ..operators.typed import typed_lake_bars
+from ..functions.parsing import date_text_between
 from ..session import scratch_path
 from ..sinks import warehouse as W
 from ..sources.tables import read_table
@@ -86,7 +87,9 @@ def apply_load_runs(spark: SparkSession, lake_rows: DataFrame, wh: W.Warehouse,
     run_df = spark.createDataFrame(
         [(i, previous_week_dates(a)[0], l) for i, (a, l) in enumerate(runs)],
         "run_no INT, week_start DATE, run_load_ts TIMESTAMP_NTZ")
-    typed = typed_lake_bars(lake_rows, keep=("year", "month", "day"))
+    mondays = [previous_week_dates(a)[0] for a, _ in runs]
+    near = lake_rows.where(date_text_between(min(mondays), max(mondays) + dt.timedelta(days=4)))
+    typed = typed_lake_bars(near, keep=("year", "month", "day"))
     tagged = (typed.where(F.weekday("bar_date") < 5).withColumn("week_start", week_start("bar_date"))
               .join(F.broadcast(run_df), "week_start")
               .persist(StorageLevel.MEMORY_AND_DISK))

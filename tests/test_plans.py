@@ -38,3 +38,9 @@ def test_fact_load_broadcasts_both_dimensions_without_python(spark, sf_small):
 def test_clean_bars_aggregate_partially_before_the_shuffle(spark, sf_small):
     plan = _plan(analytics.daily_bars(spark, sf_small))
     assert "partial_max" in plan or "partial_min" in plan
+
+
+def test_weekly_window_pushes_a_date_text_range_to_the_scan(spark, sf_small):
+    window = dims.window_rows(read_table(spark, sf_small, "lake_rows"), dt.date(2024, 8, 12))
+    plan = _plan(window)
+    assert "GreaterThanOrEqual(date_str,2024-08-05)" in plan or "GreaterThanOrEqual(extra_field,2024-08-05)" in plan
