@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..assets import CLASS_PRECEDENCE
 from ..functions.calendar import week_start
 
 
@@ -12,26 +13,38 @@ def _ohlcv(order_col: str, open_col: str = "open", close_col: str = "close",
            high_col: str = "high", low_col: str = "low", volume_col: str = "volume") -> list:
     """Open of the earliest, close of the latest, extreme highs/lows, summed volume.
 
-    The first/last picks are ``min``/``max`` over (order, value) structs, so a
-    NULL open of the earliest bar is kept as NULL, and the whole rollup stays a
-    partially aggregated hash aggregate.
+    ``min_by``/``max_by`` keep the value at the extreme order even when it is
+    NULL (a NULL open of the earliest bar stays NULL).  Every buffer is a
+    fixed-width number or time, so the rollup runs as a partially aggregated
+    *hash* aggregate, with no sort.
     """
     return [
-        F.min(F.struct(order_col, open_col))[open_col].alias("open"),
+        F.min_by(open_col, order_col).alias("open"),
         F.max(high_col).alias("high"),
         F.min(low_col).alias("low"),
-        F.max(F.struct(order_col, close_col))[close_col].alias("close"),
+        F.max_by(close_col, order_col).alias("close"),
         F.sum(volume_col).cast("bigint").alias("volume"),
     ]
 
 
+def _class_code(col: str = "asset_class"):
+    """The asset class as its position in the stock, forex, index order (a number, so the
+    aggregate buffer stays fixed-width)."""
+    return F.array_position(F.array(*[F.lit(c) for c in CLASS_PRECEDENCE]), F.col(col))
+
+
+def _class_name(code):
+    return F.element_at(F.array(*[F.lit(c) for c in CLASS_PRECEDENCE]), code.cast("int"))
+
+
 def daily_bars(clean: DataFrame) -> DataFrame:
     """One OHLCV bar per (symbol, bar_date); ``asset_class`` is carried for class filters."""
     return clean.groupBy("symbol", "bar_date").agg(
-        F.min("asset_class").alias("asset_class"),
+        F.min(_class_code()).alias("_class"),
         *_ohlcv("bar_time"),
         F.count(F.lit(1)).alias("bars"),
-    ).select("symbol", "bar_date", "asset_class", "open", "high", "low", "close", "volume", "bars")
+    ).select("symbol", "bar_date", _class_name(F.col("_class")).alias("asset_class"), "open", "high", "low",
+             "close", "volume", "bars")
 
 
 def weekly_bars(daily: DataFrame) -> DataFrame:
@@ -44,11 +57,12 @@ def weekly_bars(daily: DataFrame) -> DataFrame:
         daily.withColumn("week_start", week_start("bar_date"))
         .groupBy("symbol", "week_start")
         .agg(
-            F.min("asset_class").alias("asset_class"),
+            F.min(_class_code()).alias("_class"),
             *_ohlcv("bar_date"),
             F.count(F.lit(1)).alias("days"),
             F.sum("bars").cast("bigint").alias("bars"),
         )
+        .withColumn("asset_class", _class_name(F.col("_class"))).drop("_class")
     )
 
 
@@ -97,8 +111,17 @@ def intraday_volume_profile(clean: DataFrame) -> DataFrame:
 
 
 def latest_bar_per_symbol(clean: DataFrame) -> DataFrame:
-    """The clean bar with the greatest bar time of every symbol."""
+    """The clean bar with the greatest bar time of every symbol (bar times are unique per symbol).
+
+    Each column is a ``max_by`` over the bar time with a fixed-width buffer, so
+    this is a hash aggregate combined map-side, whatever the symbol's size.
+    """
     best = clean.groupBy("symbol").agg(
-        F.max(F.struct("bar_time", "asset_class", "close", "volume", "landed_at")).alias("k")
+        F.max_by(_class_code(), "bar_time").alias("_class"),
+        F.max("bar_time").alias("bar_time"),
+        F.max_by("close", "bar_time").alias("close"),
+        F.max_by("volume", "bar_time").alias("volume"),
+        F.max_by("landed_at", "bar_time").alias("landed_at"),
     )
-    return best.select("symbol", "k.asset_class", "k.bar_time", "k.close", "k.volume", "k.landed_at")
+    return best.select("symbol", _class_name(F.col("_class")).alias("asset_class"), "bar_time", "close", "volume",
+                       "landed_at")

@@ -44,9 +44,11 @@ def clean_bars(lake_rows: DataFrame) -> DataFrame:
     collapse to the one with the latest ``landed_at``, then the greatest close,
     then the greatest volume, NULLs last.
 
-    The choice is a ``max`` over a struct ordered by those fields, so it is a
-    hash aggregate with map-side partial aggregation: a symbol holding a third
-    of all rows is combined before the shuffle rather than sorted in one task.
+    The choice is a ``max`` over a struct ordered by those fields.  Spark runs
+    it as a sort-based aggregate (struct buffers are not fixed-width) with a
+    partial aggregation in every task before the shuffle, so copies of a bar
+    are combined map-side and a symbol holding a third of all rows is spread
+    over tasks by its bar times; the later rollups are hash aggregates.
     """
     typed = typed_lake_bars(lake_rows, keep=("landed_at",))
     usable = typed.where(
