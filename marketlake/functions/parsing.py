@@ -23,7 +23,9 @@ def _col(c: ColumnOrName) -> Column:
 def strict_date(text: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` text to DATE; anything else, including impossible days, gives NULL."""
     s = _col(text)
-    return F.when(s.rlike(_DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
+    # Once the text has the exact shape, the built-in string-to-date cast does the
+    # calendar check (2024-02-30 gives NULL) without a pattern formatter per row.
+    return F.when(s.rlike(_DATE_TEXT), s.try_cast("date"))
 
 
 def bar_date(extra_field: ColumnOrName = "extra_field", date_str: ColumnOrName = "date_str") -> Column:
@@ -52,9 +54,14 @@ def price(text: ColumnOrName) -> Column:
 
 
 def whole_number(text: ColumnOrName) -> Column:
-    """Numeric text to BIGINT when it is a whole number (``1000.0`` gives 1000), else NULL."""
-    d = _col(text).try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    """Numeric text to BIGINT when it is a whole number (``1000.0`` gives 1000), else NULL.
+
+    Plain integer text takes the fast integer cast; only other text (``1000.0``)
+    goes through the exact decimal path.
+    """
+    s = _col(text)
+    d = s.try_cast("decimal(38,6)")
+    return F.coalesce(s.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
 
 
 def is_number(text: ColumnOrName) -> Column:

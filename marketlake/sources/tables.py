@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("listing", "watchlist", "fetch_requests", "provider_bars", "lake_rows",
           "held_instruments", "held_dates", "load_runs")
 
+# The tables that grow with the lake; the others are small reference tables.
+LARGE_TABLES = ("lake_rows", "provider_bars")
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan ``<tables_dir>/<name>.parquet``.
@@ -14,7 +17,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     Nothing is selected here: each job names its columns, so Catalyst prunes the
     scan's ``ReadSchema`` and pushes filters down to the Parquet reader.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(df) if name in LARGE_TABLES else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a large table whose files arrive in fewer scan partitions than the cluster has
+    cores (one big row group reads as one task) over all cores.
+
+    Parquet splits only at row-group boundaries, so a table written as one row
+    group is parsed by a single task.  When the scan has fewer partitions than
+    the default parallelism, a round-robin repartition spreads the (pruned,
+    filtered) rows; a table stored as many files already has enough partitions
+    and is left as it is, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 class Tables:
