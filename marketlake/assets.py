@@ -7,8 +7,6 @@ apply them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 # Exchange listing segment labels, exactly as the listing publishes them.
 MARKET_LABELS: dict[str, str] = {
     "prime": "プライム（内国株式）",
@@ -73,22 +71,6 @@ def stock_dataset(market: str) -> str:
     return STOCK_DATASETS[MARKET_ALIASES.get(market, market)]
 
 
-@dataclass(frozen=True)
-class AssetClass:
-    """One asset class: its name, lake dataset(s) and default bar interval."""
-
-    name: str
-    datasets: tuple[str, ...]
-    default_interval: str
-
-
-ASSET_CLASSES: dict[str, AssetClass] = {
-    "stock": AssetClass("stock", tuple(STOCK_DATASETS.values()), "1m"),
-    "forex": AssetClass("forex", (FOREX_DATASET,), "1m"),
-    "index": AssetClass("index", (INDEX_DATASET,), "1m"),
-}
-
-
 def index_dataset(interval: str) -> str:
     """Index bars of the default interval land in the main dataset; other intervals get their own."""
     return INDEX_DATASET if interval == "1m" else f"index/value/{interval}"

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .. import schemas
 from .joins import sized_broadcast
 
 
@@ -66,6 +65,3 @@ def resolve_fact_keys(window: DataFrame, dim_instrument: DataFrame, dim_date: Da
         .cast("bigint").alias("fact_rows"),
     )
 
-
-def empty_fact(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.FACT_MARKET_DATA)

@@ -120,13 +120,3 @@ def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbols holding at least 1% of the lake's rows."""
     return sketches.heavy_symbols(_t(spark, tables_dir, "lake_rows"))
 
-
-def validation_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every lake row with the first validation rule it breaks (NULL when clean).
-
-    A preview that writes nothing; ``lake_jobs.validate_lake_rows`` also writes
-    the validated and quarantine tables.
-    """
-    return quality.validation_reason(_t(spark, tables_dir, "lake_rows")).select(
-        "dataset", "year", "month", "day", "datetime_str", "symbol", "date_str", "extra_field", "reason")
-

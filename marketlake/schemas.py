@@ -15,15 +15,6 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 # The text columns of one lake row, in the lake's positional CSV order (close first).
 LAKE_TEXT_FIELDS = ("datetime_str", "close", "high", "low", "open", "volume", "symbol", "date_str")
 
-# A lake CSV file as written today: eight text fields.
-LAKE_CSV = _struct(*[(n, S) for n in LAKE_TEXT_FIELDS])
-
-# The older nine-field stock layout: the ticker sits before the date.
-LAKE_CSV_NINE = _struct(*[(n, S) for n in LAKE_TEXT_FIELDS[:7]], ("ticker", S), ("date_str", S))
-
-# Day-directory partition columns of the lake, kept as zero-padded text.
-LAKE_PARTITIONS = _struct(("year", S), ("month", S), ("day", S))
-
 DIM_DATE = _struct(
     ("date_key", I), ("full_date", T.DateType()), ("year", I), ("month", I), ("day", I),
     ("day_of_week", I), ("day_name", S), ("week_of_year", I), ("quarter", I),
@@ -46,17 +37,8 @@ FACT_MARKET_DATA = _struct(
     ("instrument_type", S), ("year", I), ("month", I), ("day", I),
 )
 
-# Columns of a bar batch as ingest lands it in the lake, before the day partitioning.
-LANDED_BARS = _struct(
-    ("datetime_str", S), ("close", D), ("high", D), ("low", D), ("open", D), ("volume", L),
-    ("symbol", S), ("date_str", S), ("year", S), ("month", S), ("day", S),
-)
-
 # What a quote provider returns for one symbol: bars keyed by wall-clock start time.
 PROVIDER_BARS = _struct(
     ("symbol", S), ("bar_time", TS), ("utc_offset_minutes", I), ("open", D), ("high", D),
     ("low", D), ("close", D), ("volume", L),
 )
-
-# One outcome row per symbol of a fetch.
-FETCH_STATUS = _struct(("symbol", S), ("status", S), ("n_bars", L), ("error_text", S))

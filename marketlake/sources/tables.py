@@ -36,15 +36,3 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
         return df.repartition(parallelism)
     return df
 
-
-class Tables:
-    """Lazy accessors for the input tables of one folder."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
