@@ -31,8 +31,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     filtered) rows; a table stored as many files already has enough partitions
     and is left as it is, so no shuffle is added at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) read the table as it is
+        return df
+    if partitions * 2 <= parallelism:
         return df.repartition(parallelism)
     return df
 
