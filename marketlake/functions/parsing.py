@@ -114,3 +114,14 @@ def date_text_between(lo, hi, extra_field: str = "extra_field", date_str: str =
     lo_s, hi_s = lo.isoformat(), hi.isoformat() + "\uffff"
     x, d = F.col(extra_field), F.col(date_str)
     return (x.isNotNull() & (x >= lo_s) & (x <= hi_s)) | (x.isNull() & (d >= lo_s) & (d <= hi_s))
+
+
+def wall_seconds(ts: ColumnOrName) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock ``TIMESTAMP_NTZ``, read as if in UTC.
+
+    Built from the date and time fields, so no session time zone (and no
+    daylight-saving gap) takes part; differences are exact wall-clock spans.
+    """
+    t = _col(ts)
+    return (F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+            + F.second(t))

@@ -67,9 +67,15 @@ def weekly_bars(daily: DataFrame) -> DataFrame:
 
 
 def hourly_bars(clean: DataFrame) -> DataFrame:
-    """One bar per (symbol, wall-clock hour); the hour is truncated on the stored clock."""
+    """One bar per (symbol, wall-clock hour); the hour is truncated on the stored clock.
+
+    The hour is rebuilt from the wall-clock fields (``date_trunc`` would go through
+    the session time zone and move hours inside a daylight-saving gap).
+    """
+    t = F.col("bar_time")
+    hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     return (
-        clean.withColumn("hour_start", F.date_trunc("hour", "bar_time").cast("timestamp_ntz"))
+        clean.withColumn("hour_start", hour_start)
         .groupBy("symbol", "hour_start")
         .agg(*_ohlcv("bar_time"), F.count(F.lit(1)).alias("bars"))
     )

@@ -18,6 +18,7 @@ from .. import schemas
 from ..functions.calendar import date_dimension_columns
 from ..functions.keys import class_instrument_columns
 from ..functions.parsing import bar_date as bar_date_expr
+from ..functions.parsing import wall_seconds
 from ..operators import dimensions as dims
 from ..operators.facts import fact_rows
 from ..operators.typed import typed_lake_bars
@@ -240,11 +241,13 @@ def stream_daily_bar_counts(spark: SparkSession, source: str, out_root: str, che
     ship_package(spark)
     stream = read_file_stream(spark, source, LAKE_ROW_SCHEMA, files_per_batch)
     bound_day = F.date_add("bar_date", lateness_days + 1)
-    marked = (stream.withColumn("landed_ts", F.col("landed_at").cast("timestamp"))
+    # Event time: the landing wall clock read as UTC, so the watermark and the
+    # bounds compare without any session time zone.
+    marked = (stream.withColumn("landed_ts", F.timestamp_seconds(wall_seconds("landed_at")))
               .withColumn("bar_date", bar_date_expr())
               .withColumn("on_time", F.coalesce(F.col("landed_at") < bound_day.cast("timestamp_ntz"), F.lit(False))))
     counted = (marked.withWatermark("landed_ts", "0 seconds")
-               .withColumn("deadline_ms", F.unix_millis(bound_day.cast("timestamp")))
+               .withColumn("deadline_ms", F.unix_date(bound_day).cast("bigint") * 86400000)
                .select("dataset", "bar_date", "deadline_ms", F.col("on_time").cast("int").alias("on_time"),
                        "landed_ts")
                .groupBy("dataset", "bar_date")

@@ -51,6 +51,25 @@ def test_bar_time_ignores_the_session_zone(spark):
     assert got == "2025-03-09 02:30:00"
 
 
+def test_wall_clock_hours_and_gaps_ignore_the_session_zone(spark):
+    from marketlake.operators import quality, rollups
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Two made-up bars around a daylight-saving gap of that zone.
+        bars = spark.createDataFrame(
+            [("AAA.T", dt.datetime(2025, 3, 9, 1, 59), dt.date(2025, 3, 9), "stock", 1.0, 1.0, 1.0, 1.0, 1),
+             ("AAA.T", dt.datetime(2025, 3, 9, 2, 30), dt.date(2025, 3, 9), "stock", 1.0, 1.0, 1.0, 1.0, 1)],
+            "symbol STRING, bar_time TIMESTAMP_NTZ, bar_date DATE, asset_class STRING, open DOUBLE, high DOUBLE, "
+            "low DOUBLE, close DOUBLE, volume BIGINT")
+        hours = sorted(r.hour_start for r in rollups.hourly_bars(bars).collect())
+        gap = quality.session_gaps(bars).first().longest_gap
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert hours == [dt.datetime(2025, 3, 9, 1, 0), dt.datetime(2025, 3, 9, 2, 0)]
+    assert gap == 31
+
+
 def test_bar_date_is_strict(spark):
     df = spark.createDataFrame([("1301.T", None), ("1301", None), ("Date", None), ("", None),
                                 ("1301.T", "2024-07-05"), ("2024-07-05", None)], "d STRING, x STRING")
