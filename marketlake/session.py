@@ -84,12 +84,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of every executor.
 
     Python code that runs inside tasks (``mapInPandas``) unpickles functions of
-    this package, so the workers must be able to import it.  The package is
-    zipped once per application and handed to ``addPyFile``, which distributes
-    it with the job like any other dependency.
+    this package, so the workers must be able to import it.  A cluster job
+    normally ships it at submit time (``--py-files``); when it did not, the
+    package is zipped once per application on the driver and handed to
+    ``addPyFile``, which distributes it with the job like any other dependency.
     """
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    submitted = spark.conf.get("spark.submit.pyFiles", "") or ""
+    if app in _SHIPPED or "marketlake" in submitted:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="marketlake-pkg-"), "marketlake.zip")
