@@ -23,7 +23,8 @@ def local_session(app_name: str = "marketlake", cores: int = 8, shuffle_partitio
     Adaptive execution is on so that shuffle partitions coalesce and skewed
     joins split at run time; the session time zone is pinned to UTC so that
     nothing depends on the machine's zone (all bar times are wall-clock
-    ``TIMESTAMP_NTZ`` anyway).
+    ``TIMESTAMP_NTZ`` anyway).  ``checkpoint_dir`` is used only when the
+    session does not already name a checkpoint folder.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -38,8 +39,6 @@ def local_session(app_name: str = "marketlake", cores: int = 8, shuffle_partitio
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.driver.memory", "8g")
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark, checkpoint_dir)
