@@ -166,3 +166,62 @@ FROM (
          THEN try_strptime(substr(datetime_str, 1, 19), '%Y-%m-%d %H:%M:%S') END AS bt
   FROM lake_rows)
 """
+
+
+def _replay(runs_cte: str) -> str:
+    """Fact table after applying a list of weekly runs in order to the held dimensions.
+
+    ``runs_cte`` defines ``runs(run_no, week_start, load_ts)``.  A date or symbol is
+    inserted by the first run whose window holds it (a symbol with the precedence
+    class of its rows in that window); each fact partition keeps the rows of the
+    last run that wrote to it.
+    """
+    return _with(TYPED_ROWS, runs_cte) + f""",
+tagged AS (
+  SELECT t.*, r.run_no, r.load_ts AS run_load_ts FROM typed t JOIN runs r
+    ON isodow(t.bar_date) <= 5 AND CAST(t.bar_date - CAST(isodow(t.bar_date) - 1 AS INTEGER) AS DATE) = r.week_start
+), new_dates AS (
+  SELECT {DATE_COLUMNS} FROM (SELECT DISTINCT bar_date AS d FROM tagged)
+  WHERE CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) NOT IN (SELECT date_key FROM held_dates)
+), dates AS (SELECT date_key, full_date FROM held_dates UNION ALL SELECT date_key, full_date FROM new_dates),
+first_class AS (
+  SELECT symbol, CASE arg_min(CASE asset_class WHEN 'stock' THEN 0 WHEN 'forex' THEN 1 ELSE 2 END,
+                              (run_no, CASE asset_class WHEN 'stock' THEN 0 WHEN 'forex' THEN 1 ELSE 2 END))
+    WHEN 0 THEN 'stock' WHEN 1 THEN 'forex' ELSE 'index' END AS asset_class
+  FROM tagged WHERE symbol IS NOT NULL AND symbol <> '' GROUP BY symbol
+), new_instr AS (
+  SELECT {instrument_columns_sql()} FROM first_class
+  WHERE symbol NOT IN (SELECT symbol FROM held_instruments WHERE symbol IS NOT NULL)
+), instr AS (SELECT symbol, instrument_type, instrument_key FROM held_instruments
+             UNION ALL SELECT symbol, instrument_type, instrument_key FROM new_instr),
+facts AS (
+  SELECT dd.date_key, di.instrument_key, w.bar_time AS datetime, w.open, w.high, w.low, w.close, w.volume,
+    w.run_load_ts AS load_timestamp, di.instrument_type,
+    CAST(w.year AS INTEGER) AS year, CAST(w.month AS INTEGER) AS month, CAST(w.day AS INTEGER) AS day, w.run_no
+  FROM tagged w JOIN instr di ON di.symbol = w.symbol AND di.instrument_type = w.asset_class
+  JOIN dates dd ON dd.full_date = w.bar_date
+), last_run AS (SELECT instrument_type, year, month, day, max(run_no) AS last_no FROM facts GROUP BY ALL)
+SELECT date_key, instrument_key, datetime, open, high, low, close, volume, load_timestamp, instrument_type,
+  year, month, day
+FROM facts JOIN last_run USING (instrument_type, year, month, day) WHERE run_no = last_no
+"""
+
+
+BACKFILL_WEEKS = _replay("""
+runs AS (
+  SELECT row_number() OVER (ORDER BY load_ts, run_id) - 1 AS run_no,
+    CAST(as_of - CAST(isodow(as_of) - 1 + 7 AS INTEGER) AS DATE) AS week_start, load_ts
+  FROM load_runs
+)""")
+
+LATE_BAR_RELOAD = _replay("""
+late AS (
+  SELECT DISTINCT CAST(bar_date - CAST(isodow(bar_date) - 1 AS INTEGER) AS DATE) AS week_start FROM typed
+  WHERE bar_date IS NOT NULL AND isodow(bar_date) <= 5
+    AND landed_at > CAST(CAST(bar_date - CAST(isodow(bar_date) - 1 AS INTEGER) AS DATE) + 7 AS TIMESTAMP)
+                    + INTERVAL 14 HOUR + INTERVAL 40 MINUTE
+), runs AS (
+  SELECT row_number() OVER (ORDER BY week_start) - 1 AS run_no, week_start,
+    TIMESTAMP '2024-10-07 14:40:00' AS load_ts
+  FROM late
+)""")
