@@ -203,3 +203,9 @@ SELECT instrument_key, symbol, n_symbols,
   symbol IN (SELECT symbol FROM held_instruments WHERE symbol IS NOT NULL) AS held
 FROM counted WHERE n_symbols > 1
 """
+
+APPROX_HEAVY_SYMBOLS = """
+WITH c AS (SELECT symbol, count(*) AS rows_est FROM lake_rows WHERE symbol IS NOT NULL GROUP BY symbol),
+total AS (SELECT sum(rows_est) AS t FROM c)
+SELECT symbol, rows_est, rows_est / t AS share FROM c JOIN total ON true WHERE rows_est / t >= 0.01
+"""
