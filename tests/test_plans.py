@@ -44,3 +44,26 @@ def test_weekly_window_pushes_a_date_text_range_to_the_scan(spark, sf_small):
     window = dims.window_rows(read_table(spark, sf_small, "lake_rows"), dt.date(2024, 8, 12))
     plan = _plan(window)
     assert "GreaterThanOrEqual(date_str,2024-08-05)" in plan or "GreaterThanOrEqual(extra_field,2024-08-05)" in plan
+
+
+def test_lake_day_filters_prune_directories(spark):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from marketlake.sinks import lake as lake_sink
+    from marketlake.sources.lake_csv import scan_dataset
+
+    # Two made-up bars in two day directories.
+    lake = tempfile.mkdtemp(prefix="prune-")
+    rows = spark.createDataFrame(
+        [("2024-07-01 09:00:00+09:00", 1.0, 1.0, 1.0, 1.0, 1, "AAA.T", "2024-07-01", "2024", "07", "01"),
+         ("2024-08-01 09:00:00+09:00", 2.0, 2.0, 2.0, 2.0, 2, "AAA.T", "2024-08-01", "2024", "08", "01")],
+        "datetime_str STRING, close DOUBLE, high DOUBLE, low DOUBLE, open DOUBLE, volume BIGINT, symbol STRING, "
+        "date_str STRING, year STRING, month STRING, day STRING")
+    lake_sink.lake_overwrite(rows, os.path.join(lake, "stock/price/jp_prime"))
+    scan = scan_dataset(spark, lake, "stock/price/jp_prime").where(F.col("month") == "08")
+    plan = _plan(scan)
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month" in plan
+    assert [r.close for r in scan.collect()] == ["2.0"]
