@@ -9,6 +9,7 @@ a lost executor never takes written data with it.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -46,12 +47,17 @@ def local_session(app_name: str = "marketlake", cores: int = 8, shuffle_partitio
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only when none is set."""
+    """Return the session's checkpoint folder, setting one only when none is set.
+
+    Without a ``fallback``, a session whose only executor is the driver's own process (a ``local``
+    master) gets a temporary folder; on a cluster the folder must be named, as it has to be shared.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or fallback
+    target = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    if not target and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        target = tempfile.mkdtemp(prefix="marketlake-checkpoint-")
     if not target:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
