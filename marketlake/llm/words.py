@@ -20,6 +20,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
+#: Lower case, with ASCII punctuation and control characters read as space.
+_PLAIN = np.where((np.arange(256) < 128) & ~np.isin(_FOLD, list(b"abcdefghijklmnopqrstuvwxyz0123456789")), 32, _FOLD).astype(np.uint8)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -57,8 +59,12 @@ class Slice:
         return len(self.bounds) - 1
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES, fold: bool = False) -> Iterator[Slice]:
-    """Cut a text column into slices of at most ``limit`` bytes or one text; NULL is empty."""
+def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES, fold: bool = False,
+                plain: bool = False) -> Iterator[Slice]:
+    """Cut a text column into slices of at most ``limit`` bytes or one text; NULL is empty.
+
+    ``fold`` lower-cases A-Z; ``plain`` also reads ASCII punctuation as space.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -71,7 +77,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES, fo
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, side="right")) - 1)
         part = data[bounds[row]:bounds[stop]]
-        yield Slice(row, _FOLD[part] if fold else part, bounds[row:stop + 1] - bounds[row])
+        yield Slice(row, _PLAIN[part] if plain else _FOLD[part] if fold else part, bounds[row:stop + 1] - bounds[row])
         row = stop
 
 
