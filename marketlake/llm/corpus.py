@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from marketlake.session import scratch_path, ship_package
 
@@ -41,3 +42,14 @@ def folded(text: Column | str = "text") -> Column:
 def held_out(key: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
     """True for rows of the evaluation fold: crc32 of the key as text, modulo ``folds``."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def kept_columns(keep: tuple[str, ...], *results: str) -> list[str]:
+    """The columns to carry through an operator; those named like one of its results give way to it."""
+    return [c for c in keep if c not in results]
+
+
+def with_results(rows: DataFrame, inputs: int, **results: DataType) -> StructType:
+    """The schema of ``rows`` with its last ``inputs`` columns replaced by results."""
+    carried = rows.schema.fields[:len(rows.schema.fields) - inputs]
+    return StructType([*carried, *(StructField(name, kind) for name, kind in results.items())])

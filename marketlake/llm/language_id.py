@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
-from marketlake.llm.corpus import held_out, read_corpus, whole_text
+from marketlake.llm.corpus import held_out, kept_columns, read_corpus, whole_text, with_results
 from marketlake.llm.lanes import lock_step
 from marketlake.llm.words import text_slices
 
@@ -168,9 +169,8 @@ def predict_language(docs: DataFrame, samples: dict[str, str], text_col: str = "
     ``lang_pred`` is one of the sampled languages, or ``und`` with score 0 where the text is NULL or has
     no letter.  Ties go to the first language by name.
     """
-    rows = docs.select(*keep, whole_text(text_col).rlike(r"\p{L}").alias("_lettered"), F.col(text_col).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-2])
-    return rows.mapInArrow(_predictor(PhraseParser(samples)), f"{schema}, lang_pred string, score double")
+    rows = docs.select(*kept_columns(keep, "lang_pred", "score"), whole_text(text_col).rlike(r"\p{L}").alias("_lettered"), F.col(text_col).alias("_text"))
+    return rows.mapInArrow(_predictor(PhraseParser(samples)), with_results(rows, 2, lang_pred=StringType(), score=DoubleType()))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

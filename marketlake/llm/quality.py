@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from marketlake.llm.corpus import held_out, read_corpus
+from marketlake.llm.corpus import held_out, kept_columns, read_corpus, with_results
 from marketlake.llm.words import Slice, span_hashes, text_slices, word_spans
 
 #: Most documents drawn as positives, as unlabelled texts and for calibration.
@@ -186,9 +187,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     A NULL text is scored as an empty one.
     """
-    rows = docs.select(*keep, F.col(text_col).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    scored = rows.mapInArrow(_scorer(model), f"{schema}, score double")
+    rows = docs.select(*kept_columns(keep, "score", "predicted"), F.col(text_col).alias("_text"))
+    scored = rows.mapInArrow(_scorer(model), with_results(rows, 1, score=DoubleType()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

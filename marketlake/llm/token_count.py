@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from marketlake.llm.corpus import read_corpus
+from marketlake.llm.corpus import kept_columns, read_corpus, with_results
 from marketlake.llm.lanes import lock_step
 from marketlake.llm.words import text_slices
 
@@ -230,9 +231,8 @@ def count_tokens(docs: DataFrame, model_path: str, text_col: str = "text", keep:
     begin or end tokens; names of special tokens inside texts are plain text.  A NULL text is empty and
     has no tokens.
     """
-    rows = docs.select(*keep, F.col(text_col).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    counted = rows.mapInArrow(_counter(read_vocabulary(model_path)), f"{schema}, n_bytes long, n_tokens long")
+    rows = docs.select(*kept_columns(keep, "n_bytes", "n_tokens", "over_limit"), F.col(text_col).alias("_text"))
+    counted = rows.mapInArrow(_counter(read_vocabulary(model_path)), with_results(rows, 1, n_bytes=LongType(), n_tokens=LongType()))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
