@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import folded, read_corpus, written
+from marketlake.llm.membership import possible_matches
 
 #: Bits of the quotient: a filter has 2 ** QUOTIENT_BITS slots.
 QUOTIENT_BITS = 10
@@ -79,8 +80,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
     text = folded(F.col(text_col))
     repeated = written(repeated_fingerprints(docs.select(F.xxhash64(text))), "repeated-fingerprints")
+    texts = docs.select(F.xxhash64(text).alias("fingerprint"), text.alias("folded"), F.col(id_col).alias("id"))
     groups = (
-        docs.select(F.xxhash64(text).alias("fingerprint"), text.alias("folded"), F.col(id_col).alias("id"))
+        possible_matches(texts, "fingerprint", repeated)
         .join(repeated, "fingerprint", "left_semi")
         .groupBy("fingerprint", "folded")
         .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))

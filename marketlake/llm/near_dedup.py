@@ -6,8 +6,10 @@ registers of two texts have the probability Jaccard similarity as their chance.
 stop as soon as their next arrival is later than all its registers, so that most shingles need one draw.
 
 Registers are grouped into bands.  Texts that share a band are compared with two of its members by
-exact Jaccard similarity of their shingles; those that match neither go on to another pair of members,
-until no band has texts left.  Linked texts form a class.  Equal word sequences are one text throughout.
+exact Jaccard similarity of their shingles: the one that shares most bands with others, which finds the
+original of many edited copies, and a random one.  Linked texts form a class.  Texts of a band that are in
+neither member's class are compared among themselves in the same way, as long as that finds links.
+Equal word sequences are one text throughout.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.corpus import read_corpus, written
+from marketlake.llm.membership import possible_matches
 from marketlake.llm.words import mixed, span_hashes, text_slices, windows, word_spans
 
 #: Words of a shingle, and the least Jaccard similarity of near-duplicates.
@@ -126,35 +129,44 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sketches = written(rows.mapInArrow(_sketch, f"id {kind}, print long, shingles long, bands array<long>"), "sketches")
     usable = sketches.where("id is not null and print is not null")
     distinct = usable.groupBy("print").agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"))
-    order = F.xxhash64("band", "print")
-    open_rows = distinct.select("id", "print", F.posexplode("bands").alias("band", "value")).withColumn("order", order)
-
-    edges, sets = None, None
+    shared = distinct.select("id", "print", F.posexplode("bands").alias("band", "value"))
+    sizes = shared.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = written(shared.join(sizes, ["band", "value"]), "shared-bands")
+    reach = shared.groupBy("print").agg(F.sum("n").alias("reach"))
+    # Of equal reach, a fraction of the hash decides.
+    central = F.col("reach") + F.pmod(F.xxhash64("print"), F.lit(1 << 20)) / (1 << 21)
+    members = shared.join(reach, "print").select("band", "value", "print", central.alias("central"), F.xxhash64("band", "print").alias("draw"))
+    members = members.withColumn("class", F.col("print"))
+    wanted = written(shared.select("id", "print").distinct(), "compared")
+    texts = possible_matches(rows, "id", wanted).join(wanted, "id").select("print", "text")
+    sets = written(texts.mapInArrow(_shingle_sets, "print long, grams array<long>").dropDuplicates(["print"]), "shingle-sets")
+
+    links, classes = None, None
     while True:
-        bands = open_rows.groupBy("band", "value").agg(F.min_by("print", "order").alias("low"), F.max_by("print", "order").alias("high"), F.count(F.lit(1)).alias("n"))
-        members = written(open_rows.join(bands.where("n > 1").drop("n"), ["band", "value"]), "bands")
-        if members.isEmpty():
-            break
-        if sets is None:
-            wanted = members.select("id", "print").distinct()
-            texts = rows.join(written(wanted, "compared"), "id").select("print", "text")
-            sets = written(texts.mapInArrow(_shingle_sets, "print long, grams array<long>").dropDuplicates(["print"]), "shingle-sets")
-        ends = members.select("print", F.explode(F.array("low", "high")).alias("other")).where("print <> other")
-        pairs = ends.select(F.least("print", "other").alias("a"), F.greatest("print", "other").alias("b")).distinct()
+        ends = members.groupBy("band", "value").agg(
+            F.max_by("print", "central").alias("low"), F.min_by("print", "draw").alias("high"), F.max_by("class", "central").alias("low_class"),
+            F.min_by("class", "draw").alias("high_class"), F.min("class").alias("least"), F.max("class").alias("most"))
+        open_rows = written(members.join(ends.where("least <> most").drop("least", "most"), ["band", "value"]), "open-bands")
+        apart = F.array(F.struct(F.col("low").alias("end"), F.col("low_class").alias("of")), F.struct(F.col("high").alias("end"), F.col("high_class").alias("of")))
+        pairs = open_rows.select("print", "class", F.explode(apart).alias("other")).where("class <> other.of")
+        pairs = pairs.select(F.least("print", "other.end").alias("a"), F.greatest("print", "other.end").alias("b")).distinct()
         similar = written(_similar_pairs(pairs, sets), "links")
-        edges = similar if edges is None else edges.union(similar)
-        # Members that match neither end are compared among themselves.
-        both = similar.union(similar.select("b", "a")).toDF("print", "other")
-        left = members.where("print <> low and print <> high")
-        for end in ("low", "high"):
-            left = left.join(both.withColumnRenamed("other", end), ["print", end], "left_anti")
-        open_rows = left.select("id", "print", "band", "value", "order")
-
-    if edges is None:
+        if similar.isEmpty():
+            break
+        links = similar if links is None else links.union(similar)
+        classes = written(components(links).select(F.col("node").alias("print"), F.col("root").alias("class")), "classes")
+
+        def classed(frame: DataFrame, node: str, name: str) -> DataFrame:
+            found = classes.select(F.col("print").alias(node), F.col("class").alias("_class"))
+            return frame.join(found, node, "left").withColumn(name, F.coalesce("_class", node)).drop("_class")
+
+        placed = classed(classed(classed(open_rows.drop("class", "low_class", "high_class"), "print", "class"), "low", "low_class"), "high", "high_class")
+        members = placed.where("class <> low_class and class <> high_class").select("band", "value", "print", "central", "draw", "class")
+
+    if classes is None:
         roots = distinct.select("print", F.col("print").alias("root"))
     else:
-        linked = written(components(edges), "classes").select(F.col("node").alias("print"), "root")
-        roots = distinct.select("print").join(linked, "print", "left").select("print", F.coalesce("root", "print").alias("root"))
+        roots = distinct.select("print").join(classes, "print", "left").select("print", F.coalesce("class", "print").alias("root"))
     named = usable.select("print", "id").groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).join(roots, "print")
     classes = named.groupBy("root").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size"))
     by_print = written(named.select("print", "root").join(classes.where("class_size > 1"), "root").drop("root"), "named-classes")

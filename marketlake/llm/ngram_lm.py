@@ -24,7 +24,7 @@ from marketlake.llm.corpus import held_out, read_corpus, written
 from marketlake.llm.words import mixed, span_hashes, text_slices, word_spans
 
 #: Tokens of a block; it bounds what a task holds.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 3_000_000
 #: The end token's hash; word hashes have 48 bits.
 END = 1 << 48
 _KEY_BITS = np.uint64(16)
