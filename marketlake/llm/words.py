@@ -1,6 +1,6 @@
 """Vectorised word splitting and hashing over Arrow text buffers.
 
-Texts are handled as slices of a few megabytes of UTF-8 bytes, so that memory stays bounded
+Texts are handled as slices of a megabyte of UTF-8 bytes, so that memory stays bounded
 whatever the batch; a text longer than a slice forms a slice of its own.  Words are maximal runs
 of bytes other than space and 0x09-0x0D.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
