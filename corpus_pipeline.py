@@ -27,10 +27,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group with equal text."""
-    marked = mark_copies(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")).where("kept")
-    repeated = marked.where("group_size > 1").dropDuplicates(["text_sha256"])
-    return marked.where("group_size = 1").select("row.*").union(repeated.select("row.*"))
+    """One document of each group with equal text.  A row stored twice under one id is one document and stays."""
+    marked = mark_copies(docs.select("doc_id", "text", F.xxhash64("text").alias("print")))
+    others = written(marked.where("not kept").select(F.col("doc_id").alias("_id"), F.col("print").alias("_print")).distinct(), "copies")
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_print"))
+    return docs.join(others, same, "left_anti")
 
 
 def _without(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
