@@ -48,9 +48,14 @@ def bar_timestamp(datetime_str: ColumnOrName = "datetime_str") -> Column:
     return F.when(s.rlike(_WALL_CLOCK_PREFIX), F.substring(s, 1, 19).try_cast("timestamp_ntz"))
 
 
+#: Decimal text.  The cast alone would also take ``12d``, ``0x1p3``, ``NaN`` and ``Infinity``.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def price(text: ColumnOrName) -> Column:
     """Decimal text to DOUBLE, NULL when not numeric."""
-    return _col(text).try_cast("double")
+    s = _col(text)
+    return F.when(s.rlike(_NUMBER), s.try_cast("double"))
 
 
 def whole_number(text: ColumnOrName) -> Column:
@@ -66,7 +71,7 @@ def whole_number(text: ColumnOrName) -> Column:
 
 def is_number(text: ColumnOrName) -> Column:
     """True when the text parses as a number."""
-    return _col(text).try_cast("double").isNotNull()
+    return price(text).isNotNull()
 
 
 def asset_class(dataset: ColumnOrName = "dataset") -> Column:

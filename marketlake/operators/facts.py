@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import sized_broadcast
 
 
 def fact_rows(window: DataFrame, dim_instrument: DataFrame, dim_date: DataFrame,
@@ -49,10 +48,10 @@ def resolve_fact_keys(window: DataFrame, dim_instrument: DataFrame, dim_date: Da
     Dimension rows are first counted per key, so each lake row joins at most one
     count row per dimension and the multiplication is arithmetic, not a fan-out.
     """
-    instr = sized_broadcast(dim_instrument.groupBy("symbol", F.col("instrument_type").alias("asset_class"))
-                            .agg(F.count(F.lit(1)).alias("n_instr")))
-    dates = sized_broadcast(dim_date.groupBy(F.col("full_date").alias("bar_date"))
-                            .agg(F.count(F.lit(1)).alias("n_dates")))
+    instr = (dim_instrument.groupBy("symbol", F.col("instrument_type").alias("asset_class"))
+             .agg(F.count(F.lit(1)).alias("n_instr")))
+    dates = (dim_date.groupBy(F.col("full_date").alias("bar_date"))
+             .agg(F.count(F.lit(1)).alias("n_dates")))
     j = window.join(instr, ["symbol", "asset_class"], "left").join(dates, "bar_date", "left")
     has_i = F.col("n_instr").isNotNull()
     has_d = F.col("n_dates").isNotNull()

@@ -24,7 +24,7 @@ from ..operators import dimensions as dims
 from ..operators import quality
 from ..operators.facts import fact_rows, resolve_fact_keys
 from ..operators.typed import typed_lake_bars
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..sinks import warehouse as W
 from ..sources.tables import read_table
 
@@ -147,7 +147,9 @@ def weekly_load(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEF
     wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "weekly-load")
     run_weekly_load(spark, read_table(spark, tables_dir, "lake_rows"), wh, to_date_value(as_of),
                     to_timestamp_value(load_ts), database=catalog_name(wh))
-    return W.read_fact(spark, wh)
+    # The warehouse may hold other weeks: the run wrote the facts of its own Monday to Friday.
+    monday, friday, _ = previous_week_dates(to_date_value(as_of))
+    return W.read_fact(spark, wh).where(F.col("date_key").between(int(f"{monday:%Y%m%d}"), int(f"{friday:%Y%m%d}")))
 
 
 def catalog_name(wh: W.Warehouse) -> str:
@@ -231,35 +233,45 @@ def instrument_dim_repair(spark: SparkSession, tables_dir: str, warehouse: str |
     return spark.read.schema(schemas.DIM_INSTRUMENT).parquet(path)
 
 
-# ---- single steps of the weekly load, as read-only previews over the held dimensions ----
+# ---- single steps of the weekly load ----
+
+def upsert_dim_date(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,
+                    warehouse: str | None = None) -> DataFrame:
+    """Append the dates of the run's week that the dimension lacks; returns the appended rows.
 
-def upsert_dim_date(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The date rows the weekly load would append for ``as_of``."""
+    With ``warehouse`` unset, a new warehouse seeded with the held dimensions is used.
+    """
+    wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "upsert")
     window = dims.window_rows(read_table(spark, tables_dir, "lake_rows"), to_date_value(as_of))
-    return dims.new_dates(window, read_table(spark, tables_dir, "held_dates"))
+    new = cut_lineage(dims.new_dates(window, W.read_dim_date(spark, wh)))
+    W.append_rows(new, wh.dim_date, schemas.DIM_DATE)
+    return new
 
 
-def _upsert_instruments(spark, tables_dir, as_of, asset_class):
+def _upsert_instruments(spark, tables_dir, as_of, asset_class, warehouse):
+    wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "upsert")
     window = dims.window_rows(read_table(spark, tables_dir, "lake_rows"), to_date_value(as_of))
-    return dims.new_instruments(window, read_table(spark, tables_dir, "held_instruments"), asset_class)
+    new = cut_lineage(dims.new_instruments(window, W.read_dim_instrument(spark, wh), asset_class))
+    W.append_rows(new, wh.dim_instrument, schemas.DIM_INSTRUMENT)
+    return new
 
 
-def upsert_dim_instrument_stock(spark: SparkSession, tables_dir: str,
-                                as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The stock instrument rows the weekly load would append for ``as_of``."""
-    return _upsert_instruments(spark, tables_dir, as_of, "stock")
+def upsert_dim_instrument_stock(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,
+                                warehouse: str | None = None) -> DataFrame:
+    """Append the week's stocks that the dimension lacks; returns the appended rows."""
+    return _upsert_instruments(spark, tables_dir, as_of, "stock", warehouse)
 
 
-def upsert_dim_instrument_forex(spark: SparkSession, tables_dir: str,
-                                as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The currency-pair instrument rows the weekly load would append for ``as_of``."""
-    return _upsert_instruments(spark, tables_dir, as_of, "forex")
+def upsert_dim_instrument_forex(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,
+                                warehouse: str | None = None) -> DataFrame:
+    """Append the week's currency pairs that the dimension lacks; returns the appended rows."""
+    return _upsert_instruments(spark, tables_dir, as_of, "forex", warehouse)
 
 
-def upsert_dim_instrument_index(spark: SparkSession, tables_dir: str,
-                                as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The index instrument rows the weekly load would append for ``as_of``."""
-    return _upsert_instruments(spark, tables_dir, as_of, "index")
+def upsert_dim_instrument_index(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,
+                                warehouse: str | None = None) -> DataFrame:
+    """Append the week's indices that the dimension lacks; returns the appended rows."""
+    return _upsert_instruments(spark, tables_dir, as_of, "index", warehouse)
 
 
 def load_fact_class(spark: SparkSession, tables_dir: str, asset_class: str,

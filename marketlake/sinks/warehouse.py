@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from ..session import scratch_path
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,18 @@ def append_rows(rows: DataFrame, path: str, schema) -> None:
 
 
 def replace_table(rows: DataFrame, path: str, schema, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a whole table in one write (the new files become visible at job commit)."""
-    writer = rows.select(*[f.name for f in schema.fields]).write.mode("overwrite")
+    """Replace a whole table, partitions without new rows included.
+
+    The rows are first written to the shared checkpoint folder, so a failure in computing them leaves
+    the old table whole, and a table may be replaced by rows read from it.
+    """
+    spark = rows.sparkSession
+    staged = scratch_path(spark, "replacement")
+    rows.select(*[f.name for f in schema.fields]).write.parquet(staged)
+    ready = spark.read.schema(schema).parquet(staged)
+    if partition_by:
+        ready = ready.hint("rebalance", *partition_by)
+    writer = ready.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
