@@ -158,7 +158,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         _drawn(docs.select(F.col(id_col).alias("id")).where("id is not null"), size).select("id", F.lit("u").alias("part"), F.lit(0).alias("label")),
     )
     wanted = parts[0].union(parts[1]).union(parts[2]).groupBy("id").agg(F.collect_set(F.struct("part", "label")).alias("uses"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(wanted, "id").select("id", "uses", "text")
+    # At most three times ``size`` ids: the texts stay where they are.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(wanted), "id").select("id", "uses", "text")
     rows = texts.select(F.to_json("uses").alias("uses"), "text").mapInArrow(_featurise, "uses string, features binary").toArrow()
     features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, FEATURES).astype(float)
     uses = rows["uses"].to_pylist()
