@@ -155,9 +155,10 @@ def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str
     keys = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     keys = keys.select(F.col(lang_col).alias("lang"), F.xxhash64(F.col(id_col)).alias("draw"), F.col(id_col).alias("id"))
     drawn = keys.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= SAMPLE_TEXTS).select("id", "place")
+    # ``drawn`` has at most SAMPLE_TEXTS ids per language: the texts stay where they are.
     rows = (
         labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.left(F.col(text_col), F.lit(SAMPLE_CHARS)).alias("text"))
-        .join(drawn, "id").where("lang is not null and text is not null")
+        .join(F.broadcast(drawn), "id").where("lang is not null and text is not null")
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("texts")).collect()
     )
     return {r["lang"]: " ".join(x["text"] for x in r["texts"][:2 * SAMPLE_TEXTS]) for r in rows}
