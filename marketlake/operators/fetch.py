@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,33 @@ def fetch_status(fetch_requests: DataFrame, provider_bars: DataFrame) -> DataFra
     )
 
 
+def fetch_coverage(listing: DataFrame, watchlist: DataFrame, fetch_requests: DataFrame, provider_bars: DataFrame,
+                   load_time: dt.time = dt.time(14, 40)) -> DataFrame:
+    """Per week and asset class, how much of the universe had an ok response when the week's load ran.
+
+    The universe is every stock of the four markets and the watched pairs and indices.  Only one-minute
+    requests made by ``load_time`` on the Monday after the week count; the latest one decides.
+    """
+    stocks = listing.where(F.col("segment").isin(list(assets.MARKET_LABELS.values()))).select(
+        F.concat(F.col("code").cast("string"), F.lit(assets.STOCK_SUFFIX)).alias("symbol"), F.lit("stock").alias("asset_class"))
+    watched = watchlist.where(F.col("asset_class").isin("forex", "index")).select("symbol", "asset_class")
+    universe = stocks.unionByName(watched).distinct()
+    deadline = F.date_add("range_start", 7).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(load_time.hour), F.lit(load_time.minute), F.lit(load_time.second))
+    in_time = fetch_requests.where((F.col("bar_interval") == "1m") & (F.col("requested_at") <= deadline))
+    status = fetch_status(in_time.join(universe, ["symbol", "asset_class"], "left_semi"), provider_bars)
+    counts = status.groupBy("range_start", "asset_class").agg(
+        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("ok", "empty", "error")])
+    classes = F.explode(F.array(*[F.lit(c) for c in assets.CLASS_PRECEDENCE])).alias("asset_class")
+    weeks = fetch_requests.select("range_start").distinct().select("range_start", classes)
+    sizes = universe.groupBy("asset_class").agg(F.count(F.lit(1)).alias("universe"))
+    found = weeks.join(sizes, "asset_class").join(counts, ["range_start", "asset_class"], "left").fillna(0, ["ok", "empty", "error"])
+    return found.select(
+        "range_start", "asset_class", "universe", "ok", "empty", "error",
+        (F.col("universe") - F.col("ok") - F.col("empty") - F.col("error")).alias("not_requested"),
+        (F.col("ok") / F.col("universe")).alias("share"))
+
+
 def error_kind(error_text: str = "error_text"):
     """Kind of a provider error: its first line up to the first colon, trimmed."""
     first_line = F.split(F.col(error_text), "\n", 2)[0]

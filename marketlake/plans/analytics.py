@@ -113,6 +113,11 @@ def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
         "bar_date", "segment", "advancers", "decliners", "unchanged", "ad_ratio")
 
 
+def sector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily equal-weight price index per industry sector."""
+    return series.sector_index(_returns(spark, tables_dir), read_table(spark, tables_dir, "listing"))
+
+
 def beta_to_benchmark(spark: SparkSession, tables_dir: str, benchmark: str = "^N225") -> DataFrame:
     """Each stock's beta and mean excess return against a benchmark index."""
     return series.beta_to_benchmark(_returns(spark, tables_dir), benchmark=benchmark)

@@ -203,3 +203,11 @@ FROM rets s JOIN bench USING (bar_date)
 WHERE s.asset_class = 'stock' AND s.ret IS NOT NULL
 GROUP BY s.symbol HAVING count(*) >= 10
 """
+
+SECTOR_INDEX = _with(TYPED_ROWS, CLEAN_BARS, DAILY, RETURNS) + """,
+days AS (
+  SELECT sector33, bar_date, count(*) AS symbols, avg(ret) AS ret
+  FROM rets JOIN (SELECT DISTINCT code || '.T' AS symbol, sector33 FROM listing WHERE sector33 <> '-') USING (symbol)
+  WHERE asset_class = 'stock' AND ret IS NOT NULL GROUP BY sector33, bar_date)
+SELECT *, 100 * product(1 + ret) OVER (PARTITION BY sector33 ORDER BY bar_date) AS level FROM days
+"""

@@ -22,6 +22,11 @@ def _t(spark, tables_dir, name):
     return read_table(spark, tables_dir, name)
 
 
+def fetch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the universe with an ok response per week and asset class, to see which weeks need a refetch."""
+    return fetch.fetch_coverage(*[_t(spark, tables_dir, n) for n in ("listing", "watchlist", "fetch_requests", "provider_bars")])
+
+
 def load_window_summary(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per asset class: bars, symbols, unparseable times and volume in last week's load window."""
     return quality.load_window_summary(_t(spark, tables_dir, "lake_rows"), to_date_value(as_of))

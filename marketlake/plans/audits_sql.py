@@ -209,3 +209,23 @@ WITH c AS (SELECT symbol, count(*) AS rows_est FROM lake_rows WHERE symbol IS NO
 total AS (SELECT sum(rows_est) AS t FROM c)
 SELECT symbol, rows_est, rows_est / t AS share FROM c JOIN total ON true WHERE rows_est / t >= 0.01
 """
+
+FETCH_COVERAGE = """
+WITH universe AS (
+  SELECT code || '.T' AS symbol, 'stock' AS asset_class FROM listing
+  WHERE segment IN ('プライム（内国株式）', 'スタンダード（内国株式）', 'グロース（内国株式）', 'ETF・ETN')
+  UNION SELECT symbol, asset_class FROM watchlist WHERE asset_class IN ('forex', 'index')),
+latest AS (
+  SELECT range_start, asset_class, symbol, arg_max(request_id, (requested_at, request_id)) AS request_id
+  FROM fetch_requests WHERE bar_interval = '1m' AND requested_at <= range_start + INTERVAL '7 days 14:40:00' GROUP BY ALL),
+outcome AS (
+  SELECT l.range_start, l.asset_class, l.symbol, CASE WHEN r.error_text IS NOT NULL THEN 'error'
+    WHEN l.request_id IN (SELECT request_id FROM provider_bars) THEN 'ok' ELSE 'empty' END AS status
+  FROM latest l JOIN (SELECT DISTINCT request_id, error_text FROM fetch_requests) r USING (request_id))
+SELECT w.range_start, u.asset_class, count(*) AS universe, count(*) FILTER (WHERE status = 'ok') AS ok,
+  count(*) FILTER (WHERE status = 'empty') AS empty, count(*) FILTER (WHERE status = 'error') AS error,
+  count(*) FILTER (WHERE status IS NULL) AS not_requested, count(*) FILTER (WHERE status = 'ok') / count(*) AS share
+FROM (SELECT DISTINCT range_start FROM fetch_requests) w CROSS JOIN universe u
+LEFT JOIN outcome o ON o.range_start = w.range_start AND o.asset_class = u.asset_class AND o.symbol = u.symbol
+GROUP BY w.range_start, u.asset_class
+"""

@@ -185,7 +185,8 @@ def late_bar_reload(spark: SparkSession, tables_dir: str,
     late = quality.late_landed_bars(lake).select("reload_as_of").distinct().orderBy("reload_as_of").collect()
     wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "late-reload")
     apply_load_runs(spark, lake, wh, [(r.reload_as_of, to_timestamp_value(load_ts)) for r in late])
-    return W.read_fact(spark, wh)
+    # Partitions are replaced whole, so those written hold this load time only.
+    return W.read_fact(spark, wh).where(F.col("load_timestamp") == F.lit(to_timestamp_value(load_ts)).cast("timestamp_ntz"))
 
 
 def rebuild_fact_all(spark: SparkSession, tables_dir: str,

@@ -135,9 +135,9 @@ def merge_responses_batch(spark: SparkSession, target: str, batch: DataFrame) ->
             .withColumn("bar_date", F.to_date("bar_time")))
     incoming = cut_lineage(latest_per_key(bars, TARGET_KEYS, TARGET_ORDER, TARGET_COLUMNS))
     if W.table_exists(spark, target):
-        days = incoming.select("bar_date").distinct()
-        current = (spark.read.schema(_target_schema()).parquet(target)
-                   .join(F.broadcast(days), "bar_date", "left_semi"))
+        # Literal days, bounded by the calendar, let the scan skip all other partitions.
+        days = [r.bar_date for r in incoming.select("bar_date").distinct().collect()]
+        current = spark.read.schema(_target_schema()).parquet(target).where(F.col("bar_date").isin(days))
         merged = latest_per_key(incoming.unionByName(current.select(*incoming.columns)), TARGET_KEYS,
                                 TARGET_ORDER, TARGET_COLUMNS)
     else:

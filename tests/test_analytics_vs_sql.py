@@ -25,6 +25,7 @@ CASES = {
     "overnight_gaps": (analytics.overnight_gaps, analytics_sql.OVERNIGHT_GAPS),
     "weekly_coverage": (analytics.weekly_coverage, analytics_sql.WEEKLY_COVERAGE),
     "market_breadth": (analytics.market_breadth, analytics_sql.MARKET_BREADTH),
+    "sector_index": (analytics.sector_index, analytics_sql.SECTOR_INDEX),
     "beta_to_benchmark": (analytics.beta_to_benchmark, analytics_sql.BETA_TO_BENCHMARK),
 }
 
