@@ -44,23 +44,21 @@ def clean_bars(lake_rows: DataFrame) -> DataFrame:
     collapse to the one with the latest ``landed_at``, then the greatest close,
     then the greatest volume, NULLs last.
 
-    The choice is a ``max`` over a struct ordered by those fields.  Spark runs
-    it as a sort-based aggregate (struct buffers are not fixed-width) with a
-    partial aggregation in every task before the shuffle, so copies of a bar
-    are combined map-side and a symbol holding a third of all rows is spread
-    over tasks by its bar times; the later rollups are hash aggregates.
+    The choice is a ``max`` over a struct ordered by those fields.  Rows are dealt
+    out by symbol and day, so a symbol holding a third of all rows is spread over
+    tasks by its days, and rollups to a day or less need no further shuffle.
     """
     typed = typed_lake_bars(lake_rows, keep=("landed_at",))
     usable = typed.where(
         F.col("symbol").isNotNull() & F.col("bar_time").isNotNull() & F.col("close").isNotNull()
         & (F.to_date("bar_time") == F.col("bar_date")) & (F.col("bar_date") == F.col("dir_date"))
     )
-    best = usable.groupBy("symbol", "bar_time").agg(
+    best = usable.repartition("symbol", "bar_date").groupBy("symbol", "bar_date", "bar_time").agg(
         F.max(F.struct("landed_at", "close", "volume", "open", "high", "low", "asset_class",
-                       "bar_date", "dataset")).alias("k")
+                       "dataset")).alias("k")
     )
     return best.select(
-        "symbol", "bar_time", F.col("k.bar_date").alias("bar_date"),
+        "symbol", "bar_time", "bar_date",
         F.col("k.asset_class").alias("asset_class"), F.col("k.dataset").alias("dataset"),
         F.col("k.open").alias("open"), F.col("k.high").alias("high"), F.col("k.low").alias("low"),
         F.col("k.close").alias("close"), F.col("k.volume").alias("volume"),
