@@ -55,72 +55,97 @@ def _draw(*keys: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), *keys), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
-def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                      weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES) -> DataFrame:
-    """How often each document enters the mix.
+def _rows(docs: DataFrame, id_col: str, text_col: str, source_col: str, *more: Column) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("words"),
+                       F.xxhash64(whole_text(text_col)).alias("fingerprint"), *more)
 
-    One row per distinct (doc_id, fingerprint, source) with ``n`` (rows of ``docs`` like it), ``words``,
-    ``source_size``, ``target`` and ``copies`` (0 to ``most``).  A NULL text has no words; texts without
-    words are allocated the certain copies only.  NULL is a source of its own and ranks last.
+
+def _with_source(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with what ``table`` holds for their source.  NULL is a source like others."""
+    return rows.join(table.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), how).drop("_s")
+
+
+def _ranked(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add each document's rank within its source, and the bin of its draw.
+
+    The rank grows with the draw within a source, so bins of the draw are bins of the rank.
     """
-    sizes = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("words"),
-                        F.xxhash64(whole_text(text_col)).alias("fingerprint"))
-    sizes = written(sizes.groupBy("doc_id", "source", "words", "fingerprint").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
-    targets = written(source_targets(sizes, weights, share, most), "mix-targets")
+    draw, chance = _draw("doc_id", "fingerprint"), F.col("chance")
+    ranks = F.when((chance > 1e-12) & (F.col("words") > 0), (draw / (1 - draw)) / (chance / (1 - chance)))
+    return _with_source(rows, targets).withColumn("rank", ranks).withColumn("bin", F.when(F.col("rank").isNotNull(), F.floor(draw * BINS)))
+
+
+def _sampled() -> Column:
+    """Whether a ranked document lies before its source's cut."""
+    before = F.col("bin") < F.coalesce("cut", F.lit(BINS))
+    return F.coalesce(before | ((F.col("bin") == F.col("cut")) & (F.col("rank") <= F.col("cut_rank"))), F.lit(False))
+
 
+def _sample_plan(sizes: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:
+    """One row per source that decides on all its documents: certain copies, the cut, the closing document."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.col("ratio") - F.col("certain")
-    draw = _draw("doc_id", "fingerprint")
-    ranked = (
-        sizes.join(targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-        .withColumn("ratio", ratio)
-        .withColumn("certain", F.floor(F.col("ratio") + 1e-12))
-        .withColumn("left", F.greatest(F.lit(0.0), F.col("target") - F.col("certain") * F.col("source_size")))
-        .withColumn("rank", F.when(chance > 1e-12, (draw / (1 - draw)) / (chance / (1 - chance))))
-        .withColumn("bin", F.when(F.col("rank").isNotNull() & (F.col("words") > 0), F.floor(draw * BINS)))
-    )
-    # The rank grows with the draw within a source, so bins of the draw are bins of the rank.
+    targets = source_targets(sizes, weights, share, most).withColumn("certain", F.floor(ratio + 1e-12)).withColumn("chance", ratio - F.col("certain"))
+    targets = written(targets.withColumn("left", F.greatest(F.lit(0.0), F.col("target") - F.col("certain") * F.col("source_size"))), "mix-targets")
+
+    ranked, all_words = _ranked(sizes, targets), F.col("words") * F.col("n")
     so_far = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
-        ranked.where("bin is not null").groupBy("source", "left", "bin").agg(F.sum(F.col("words") * F.col("n")).alias("bin_words"))
+        ranked.where("bin is not null").groupBy("source", "left", "bin").agg(F.sum(all_words).alias("bin_words"))
         .withColumn("before", F.coalesce(F.sum("bin_words").over(so_far), F.lit(0)))
     )
-    cuts = written(bins.where("before <= left and left < before + bin_words")
-                   .select(F.col("source").alias("_s"), F.col("bin").alias("cut"), "before"), "mix-cuts")
-    placed = ranked.join(cuts, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
-    inside = Window.partitionBy("source", "slot").orderBy("rank", "doc_id", "fingerprint").rowsBetween(Window.unboundedPreceding, 0)
-    all_words = F.col("words") * F.col("n")
-    # Only the documents of the cut bin need an order; the others are dealt over many groups.
-    taken = (
-        placed.withColumn("slot", F.when(F.col("bin") == F.col("cut"), F.lit(-1)).otherwise(F.pmod("fingerprint", F.lit(1 << 20))))
-        .withColumn("run", F.when(F.col("slot") == -1, F.col("before") + F.sum(all_words).over(inside)))
-        .withColumn("sampled", F.coalesce(F.when(F.col("slot") == -1, F.col("run") <= F.col("left"))
-                                          .otherwise(F.col("bin") < F.coalesce("cut", F.lit(BINS))), F.lit(False)))
+    cuts = written(bins.where("before <= left and left < before + bin_words").select("source", F.col("bin").alias("cut"), "before"), "mix-cuts")
+    # Only the documents of the cut bin need an order.
+    inside = Window.partitionBy("source").orderBy("rank", "doc_id", "fingerprint").rowsBetween(Window.unboundedPreceding, 0)
+    fits = F.col("run") <= F.col("left")
+    edges = (
+        _with_source(ranked, cuts).where("bin = cut").withColumn("run", F.col("before") + F.sum(all_words).over(inside))
+        .groupBy("source", "cut", "before").agg(F.max(F.when(fits, F.col("rank"))).alias("cut_rank"), F.max(F.when(fits, F.col("run"))).alias("reached"))
+        .select("source", "cut", "cut_rank", F.coalesce("reached", "before").alias("reached"))
     )
-    taken = written(taken.select("doc_id", "source", "fingerprint", "n", "words", "source_size", "target", "certain", "left", "bin", "sampled"), "mix-sample")
-    gaps = taken.groupBy("source").agg((F.first("left") - F.sum(F.when(F.col("sampled"), all_words).otherwise(0))).alias("gap"))
-    gaps = gaps.withColumnRenamed("source", "_s")
-    miss = F.abs(F.col("gap") - all_words)
+    plan = written(_with_source(targets, edges, "left"), "mix-edges")
+    gap = F.col("left") - F.col("reached")
+    miss = F.abs(gap - all_words)
     closing = (
-        taken.where("bin is not null and not sampled").join(gaps, F.col("source").eqNullSafe(F.col("_s")))
-        .where(miss < F.col("gap"))
-        .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "doc_id", "fingerprint")).alias("best"))
-        .select(F.col("source").alias("_s"), "best")
+        _ranked(sizes, plan).where(F.col("rank").isNotNull() & ~_sampled() & (miss < gap))
+        .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "doc_id", "fingerprint")).alias("closing"))
     )
-    joined = taken.join(closing, F.col("source").eqNullSafe(F.col("_s")), "left")
-    closes = F.coalesce(F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("fingerprint") == F.col("best.fingerprint")), F.lit(False))
-    return joined.select("doc_id", "source", "fingerprint", "n", "words", "source_size", "target",
-                         (F.col("certain") + (F.col("sampled") | (closes & ~F.col("sampled") & F.col("bin").isNotNull())).cast("int")).cast("int").alias("copies"))
-
-
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as the sample takes it."""
-    picks = sample_to_targets(docs, id_col, text_col, source_col, **options).where("copies > 0")
-    picks = picks.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("fingerprint").alias("_print"), "copies")
-    picks = picks.withColumnRenamed("copies", "_copies")
-    matched = docs.join(picks, docs[id_col].eqNullSafe(F.col("_id")) & docs[source_col].eqNullSafe(F.col("_source"))
-                        & (F.xxhash64(whole_text(docs[text_col])) == F.col("_print")))
-    return matched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    return written(_with_source(plan, closing, "left"), "mix-plan")
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    closes = F.col("doc_id").eqNullSafe(F.col("closing.doc_id")) & (F.col("fingerprint") == F.col("closing.fingerprint"))
+    taken = _sampled() | F.coalesce(closes, F.lit(False))
+    return _ranked(rows, plan).withColumn("copies", (F.col("certain") + taken.cast("int")).cast("int"))
+
+
+def _sizes(docs: DataFrame, *columns: str) -> DataFrame:
+    grouped = _rows(docs, *columns).groupBy("doc_id", "source", "words", "fingerprint")
+    return written(grouped.agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
+
+
+def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                      weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES) -> DataFrame:
+    """How often each document enters the mix.
+
+    One row per distinct (doc_id, fingerprint, source) with ``n`` (rows of ``docs`` like it), ``words``,
+    ``source_size``, ``target`` and ``copies`` (0 to ``most``).  A NULL text has no words; texts without
+    words are allocated the certain copies only.  NULL is a source of its own and ranks last.
+    """
+    sizes = _sizes(docs, id_col, text_col, source_col)
+    picks = _with_copies(sizes, _sample_plan(sizes, weights, share, most))
+    return picks.select("doc_id", "source", "fingerprint", "n", "words", "source_size", "target", "copies")
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``sample_to_targets`` says.
+
+    A row is decided by its own draw and its source's plan, so texts are not shuffled.
+    """
+    plan = _sample_plan(_sizes(docs, id_col, text_col, source_col), weights, share, most)
+    rows = _rows(docs, id_col, text_col, source_col, F.struct(*docs.columns).alias("row"))
+    picked = _with_copies(rows, plan).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return picked.select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
