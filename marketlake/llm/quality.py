@@ -8,16 +8,15 @@ The class prior is estimated from the labelled documents, which also calibrate t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from marketlake.llm.corpus import held_out, kept_columns, read_corpus, with_results
+from marketlake.llm.corpus import held_out, kept_columns, read_corpus
 from marketlake.llm.words import Slice, span_hashes, text_slices, word_spans
 
 #: Most documents drawn as positives, as unlabelled texts and for calibration.
@@ -173,13 +172,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return model
 
 
-def _scorer(model: QualityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(format_features(texts)) for texts in text_slices(batch.column(batch.num_columns - 1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate([np.zeros(0), *scores]))],
-                                             names=[*batch.schema.names[:-1], "score"])
-    return score
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """The score (0 to 1, higher is better) of every whole text; NULL is scored as an empty one.
+
+    Only the texts go to the Python workers, and only scores come back.
+    """
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(model.score(format_features(part)) for part in text_slices(texts))]))
+
+    return F.arrow_udf(score, "double")(text)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -188,8 +189,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     A NULL text is scored as an empty one.
     """
-    rows = docs.select(*kept_columns(keep, "score", "predicted"), F.col(text_col).alias("_text"))
-    scored = rows.mapInArrow(_scorer(model), with_results(rows, 1, score=DoubleType()))
+    scored = docs.select(*kept_columns(keep, "score", "predicted"), quality_score(model, F.col(text_col)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
