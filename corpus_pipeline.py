@@ -15,15 +15,14 @@ from marketlake.llm.decontaminate import find_leaks
 from marketlake.llm.exact_dedup import mark_copies
 from marketlake.llm.mixing import mixed_documents
 from marketlake.llm.near_dedup import near_duplicate_classes
-from marketlake.llm.quality import learn_quality, score_quality
+from marketlake.llm.quality import THRESHOLD, learn_quality, quality_score
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labels outside the held-out fold."""
     labels = read_corpus(spark, tables_dir, "labels").where(~held_out())
     model = learn_quality(docs.where(~held_out()), labels)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return score_quality(rows, model, keep=("row",)).where("predicted = 1").select("row.*")
+    return docs.where(quality_score(model, docs["text"]) >= THRESHOLD)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
