@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,9 +22,8 @@ def possible_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     table[[r["word"] for r in words]] = [r["bits"] for r in words]
     held = np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
 
-    def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = held[batch.column(batch.num_columns - 1).to_numpy()]
-            yield pa.RecordBatch.from_arrays(batch.columns[:-1], names=batch.schema.names[:-1]).filter(pa.array(chosen))
+    def possible(slots: pa.Array) -> pa.Array:
+        return pa.array(held[slots.to_numpy(zero_copy_only=False)])
 
-    return rows.withColumn("_slot", slot).mapInArrow(matching, rows.schema)
+    # Only the slots go to the Python workers; the rows stay where they are.
+    return rows.where(F.arrow_udf(possible, "boolean")(slot))
