@@ -1,10 +1,10 @@
-"""Benchmark decontamination by rare seeds and local alignment.
+"""Benchmark decontamination by shared word runs and local alignment.
 
-Every word trigram of the test items is a seed.  One pass over the corpus counts in how many documents
-each seed stands; an item keeps the seeds that are rare among its own, so that common phrases start no
-comparison and a widely leaked item still keeps half of its seeds.  A second pass joins documents to
-items on the kept seeds and aligns the item with the surrounding passage (Smith-Waterman over words),
-which also scores copies with words changed, added or dropped.
+Every word trigram of the test items is a seed.  Wherever a seed stands in a document, the item is aligned
+with the surrounding passage (Smith-Waterman over words), which also scores copies with words changed,
+added or dropped.  No seed is left out for being frequent, so a leak is found however many documents hold
+it.  Common phrases start many comparisons; most end early, as the passage holds too few of the item's words
+for any alignment to reach the score.
 
 Test items are the stated query set: they are taken in blocks of a bounded number of words, and every
 block is compared with all documents.
@@ -21,19 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import read_corpus
-from marketlake.llm.words import Slice, span_hashes, text_slices, windows, word_spans
+from marketlake.llm.words import Slice, mixed, span_hashes, text_slices, windows, word_spans
 
 SEED_WORDS = 3
-#: A seed is rare if it stands in at most so many times the documents of its item's median seed.
-RARE = 4
 #: Alignment scores: an equal word, another word, a word added or dropped.
 EQUAL, OTHER, GAP = 1.0, -0.5, -0.5
 #: Least alignment score, as a share of the item's words, that counts as a leak.
 LEAK_SCORE = 0.5
 #: Words of test items that are handed to the tasks at once.
 BLOCK_WORDS = 1_000_000
-#: Cells of the alignment tables that are filled at once.
-CELLS = 4_000_000
+#: Words that are aligned at once, and seed hits that are grouped at once (or one document's).
+PART_WORDS, PART_HITS = 200_000, 2_000_000
 
 
 class Items:
@@ -50,13 +48,6 @@ class Items:
         self.item = np.searchsorted(first, at[order], side="right") - 1
         self.place = at[order] - first[self.item]
 
-    def keep_rare(self, found: dict[int, int]) -> None:
-        """Drop each item's seeds that stand in far more documents than its median seed."""
-        frequency = np.array([found.get(int(s), 0) for s in self.seeds.view(np.int64)], float)
-        median = np.array([np.median(frequency[self.item == i]) if (self.item == i).any() else 0 for i in range(len(self.ids))])
-        kept = frequency <= RARE * np.maximum(median[self.item], 1)
-        self.seeds, self.item, self.place = self.seeds[kept], self.item[kept], self.place[kept]
-
 
 def _word_hashes(texts: Slice) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = word_spans(texts)
@@ -73,21 +64,6 @@ def _seed_hits(items: Items, hashes: np.ndarray, first: np.ndarray) -> tuple[np.
     return at[hit], near[hit]
 
 
-def _seed_counter(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for texts in text_slices(batch.column(0), plain=True):
-                hashes, first = _word_hashes(texts)
-                at, seed = _seed_hits(items, hashes, first)
-                doc = np.searchsorted(first, at, side="right") - 1
-                pairs = np.unique(doc * len(items.seeds) + seed)
-                totals += np.bincount(pairs % max(len(items.seeds), 1), minlength=len(items.seeds))
-        used = np.flatnonzero(totals)
-        yield pa.record_batch({"seed": pa.array(items.seeds[used].view(np.int64)), "docs": pa.array(totals[used])})
-    return count
-
-
 def align(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Best local alignment score of each pair of word sequences, all pairs row by row together."""
     wide, high = max(map(len, left)), max(map(len, right))
@@ -107,14 +83,22 @@ def align(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return best
 
 
+def most_equal(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many words of each left sequence occur in the right one: no alignment of the pair scores more."""
+    def keys(sides: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        pair = np.repeat(np.arange(len(sides)), list(map(len, sides)))
+        return np.concatenate(sides) ^ mixed(pair.astype(np.uint64) + np.uint64(1)), pair
+
+    (words, pair), (others, _) = keys(left), keys(right)
+    return EQUAL * np.bincount(pair[np.isin(words, others)], minlength=len(left))
+
+
 def _aligner(items: Items, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     lengths = np.diff(items.first)
     # Several items may share a seed: all of them are candidates where it stands.
     stop = np.searchsorted(items.seeds, items.seeds, side="right")
 
-    def scored(texts: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, first = _word_hashes(texts)
-        at, seed = _seed_hits(items, hashes, first)
+    def scored(hashes: np.ndarray, first: np.ndarray, at: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         times = stop[seed] - seed
         seed = np.repeat(seed - (np.cumsum(times) - times), times) + np.arange(times.sum())
         at = np.repeat(at, times)
@@ -126,7 +110,6 @@ def _aligner(items: Items, least: float) -> Callable[[Iterator[pa.RecordBatch]],
         doc, item, begin = doc[order], item[order], begin[order]
         fresh = np.ones(len(doc), bool)
         fresh[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > lengths[item[1:]] // 2)
-        group = np.cumsum(fresh) - 1
         heads = np.flatnonzero(fresh)
         tails = np.append(heads[1:], len(doc)) - 1 if len(heads) else heads
         doc, item = doc[heads], item[heads]
@@ -134,24 +117,31 @@ def _aligner(items: Items, least: float) -> Callable[[Iterator[pa.RecordBatch]],
         low = np.maximum(begin[heads] - slack, first[doc])
         high = np.minimum(begin[tails] + lengths[item] + slack, first[doc + 1])
         score = np.zeros(len(doc))
-        by_size = np.argsort((high - low) * lengths[item], kind="stable")
+        by_size = np.argsort(high - low, kind="stable")
+        sizes = (high - low + lengths[item].max(initial=0))[by_size]
         done = 0
         while done < len(by_size):
-            count = 1
-            while done + count < len(by_size) and (count + 1) * lengths[item[by_size[done + count]]] <= CELLS // 64 and count < 4096:
-                count += 1
-            part = by_size[done:done + count]
-            score[part] = align([items.words[items.first[i]:items.first[i + 1]] for i in item[part]],
-                                [hashes[low[k]:high[k]] for k in part]) / lengths[item[part]]
-            done += count
+            # Sequences are padded to the longest, which is the last.
+            fits = sizes[done:done + PART_WORDS] * np.arange(1, len(sizes[done:done + PART_WORDS]) + 1) <= PART_WORDS
+            part = by_size[done:done + max(1, int(fits.sum()))]
+            done += len(part)
+            left, right = [items.words[items.first[i]:items.first[i + 1]] for i in item[part]], [hashes[low[k]:high[k]] for k in part]
+            hopeful = np.flatnonzero(most_equal(left, right) >= least * lengths[item[part]])
+            if len(hopeful):
+                score[part[hopeful]] = align([left[k] for k in hopeful], [right[k] for k in hopeful]) / lengths[item[part[hopeful]]]
         kept = score >= least
-        return doc[kept] + texts.first, item[kept], score[kept]
+        return doc[kept], item[kept], score[kept]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column(1), plain=True):
-                doc, item, score = scored(texts)
-                yield pa.record_batch({"doc_id": batch.column(0).take(pa.array(doc)), "item_id": pa.array(items.ids[item]), "score": pa.array(score)})
+                hashes, first = _word_hashes(texts)
+                at, seed = _seed_hits(items, hashes, first)
+                doc = np.searchsorted(first, at, side="right") - 1
+                part = np.cumsum(stop[seed] - seed)[np.searchsorted(doc, doc)] // PART_HITS
+                for hits in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+                    doc, item, score = scored(hashes, first, at[hits], seed[hits])
+                    yield pa.record_batch({"doc_id": batch.column(0).take(pa.array(doc + texts.first)), "item_id": pa.array(items.ids[item]), "score": pa.array(score)})
 
     return compare
 
@@ -180,8 +170,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = []
     for items in _blocks(benchmark, item_col, item_text):
-        counts = rows.select("text").mapInArrow(_seed_counter(items), "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs"))
-        items.keep_rare({r["seed"]: r["docs"] for r in counts.collect()})  # at most one row per seed of the block
         kind = rows.schema["doc_id"].dataType.simpleString()
         found.append(rows.mapInArrow(_aligner(items, least), f"doc_id {kind}, item_id long, score double"))
     if not found:

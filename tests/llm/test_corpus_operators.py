@@ -65,6 +65,18 @@ def test_leaks_with_edits(spark):
     assert decontaminate.find_leaks(texts_frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_many_documents(spark):
+    """One edited passage in hundreds of documents, and another edit of the same item in a single one."""
+    rng = random.Random(8)
+    item = sentence(rng, 40)
+    often = " ".join("changed" if k % 5 == 4 else w for k, w in enumerate(item.split()))
+    once = " ".join("other" if k % 5 == 1 else w for k, w in enumerate(item.split()))
+    texts = [f"{sentence(rng, 30)} {often} {sentence(rng, 30)}" for _ in range(300)] + [once] + [sentence(rng, 90) for _ in range(50)]
+    benchmark = texts_frame(spark, [item, sentence(rng, 40)]).withColumnRenamed("doc_id", "item_id")
+    found = decontaminate.find_leaks(texts_frame(spark, texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 0) for i in range(301)]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     texts = [sentence(rng, rng.randrange(0, 60)) for _ in range(600)] + [None]
