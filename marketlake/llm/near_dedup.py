@@ -1,8 +1,9 @@
 """Near-duplicate detection with ProbMinHash sketches.
 
-A text is a weighted set of word shingles.  Every shingle is a Poisson process whose rate is its weight;
-each arrival falls into a random register, and a register keeps the shingle that arrived first.  Equal
-registers of two texts have the probability Jaccard similarity as their chance.  A text's processes
+A text is the set of its word shingles; how often one is repeated doesn't count.  Every shingle is a
+Poisson process of the same rate; each arrival falls into a random register, and a register keeps the
+shingle that arrived first.  Equal registers of two texts have the Jaccard similarity of their sets as
+their chance, which is also the measure that decides whether they are near-duplicates.  A text's processes
 stop as soon as their next arrival is later than all its registers, so that most shingles need one draw.
 
 Registers are grouped into bands.  Texts that share a band are compared with two of its members by
@@ -49,24 +50,23 @@ def _shingles(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate([grams, whole[short]])[order], np.concatenate([owner, short])[order], whole
 
 
-def _distinct(grams: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, their texts, and how often each occurs."""
+def _distinct(grams: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, and their texts."""
     order = np.lexsort((grams, owner))
     grams, owner = grams[order], owner[order]
     fresh = np.ones(len(grams), bool)
     fresh[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-    at = np.flatnonzero(fresh)
-    return grams[at], owner[at], np.diff(np.append(at, len(grams)))
+    return grams[fresh], owner[fresh]
 
 
-def registers(grams: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts: int, size: int = BANDS * ROWS) -> np.ndarray:
+def registers(grams: np.ndarray, owner: np.ndarray, texts: int, size: int = BANDS * ROWS) -> np.ndarray:
     """The shingle (its low 32 bits) that arrived first in each register of each text."""
     held = np.full((texts, size), np.iinfo(np.uint64).max, np.uint64)
     time, draw = np.zeros(len(grams)), grams
     live = np.arange(len(grams))
     while len(live):
         draw = mixed(draw + np.uint64(0x9E3779B97F4A7C15))
-        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weights[live]
+        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
         place = (mixed(draw) % np.uint64(size)).astype(np.int64)
         # Positive floats order like their bits, so time and shingle fit one comparable number.
         arrival = time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32) | grams[live] & np.uint64(0xFFFFFFFF)
@@ -82,8 +82,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch.column(1), fold=True):
             grams, owner, whole = _shingles(texts)
-            grams, owner, weights = _distinct(grams, owner)
-            held = registers(grams, owner, weights, len(texts)).reshape(len(texts), BANDS, ROWS)
+            grams, owner = _distinct(grams, owner)
+            held = registers(grams, owner, len(texts)).reshape(len(texts), BANDS, ROWS)
             bands = np.zeros((len(texts), BANDS), np.uint64)
             for row in range(ROWS):
                 bands = mixed(bands * np.uint64(31) + held[:, :, row])
@@ -101,7 +101,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for texts in text_slices(batch.column(1), fold=True):
             grams, owner, _ = _shingles(texts)
-            grams, owner, _ = _distinct(grams, owner)
+            grams, owner = _distinct(grams, owner)
             bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
             yield pa.record_batch({
                 "print": batch.column(0).slice(texts.first, len(texts)),

@@ -50,6 +50,16 @@ def test_near_duplicates_form_one_class(spark):
     assert classes[103] == classes[104] == 103 and classes[105] == 105
 
 
+def test_repeated_lines_do_not_part_copies(spark):
+    rng = random.Random(6)
+    line, texts = sentence(rng, 10), []
+    for _ in range(10):
+        text = sentence(rng, 300)
+        texts += [f"{text} {line} {line}", f"{text} {' '.join([line] * 200)}"]
+    classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(texts_frame(spark, texts)).collect()}
+    assert classes == {i: i - i % 2 for i in range(20)}
+
+
 def test_leaks_with_edits(spark):
     rng = random.Random(7)
     items = [sentence(rng, 40) for _ in range(5)] + ["too short", None]
