@@ -8,8 +8,9 @@ stop as soon as their next arrival is later than all its registers, so that most
 
 Registers are grouped into bands.  Texts that share a band are compared with two of its members by
 exact Jaccard similarity of their shingles: the one that shares most bands with others, which finds the
-original of many edited copies, and a random one.  Linked texts form a class.  Texts of a band that are in
-neither member's class are compared among themselves in the same way, as long as that finds links.
+original of many edited copies, and a random one.  Linked texts form a class.  That joins most copies
+cheaply.  Then every band that still holds several classes is finished: all pairs of
+its texts from different classes are compared, a large band in blocks that many tasks share.
 Equal word sequences are one text throughout.
 """
 
@@ -31,6 +32,8 @@ from marketlake.llm.words import mixed, span_hashes, text_slices, windows, word_
 SHINGLE, SIMILAR = 5, 0.8
 #: Bands and registers of each: at similarity 0.8 a pair shares a band with probability 0.9996.
 BANDS, ROWS = 20, 5
+#: Shingles of a block of a band; two blocks are compared at once.
+BLOCK_SHINGLES = 100_000
 
 
 def _shingles(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,6 +121,74 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where(common >= SIMILAR * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _links_between(prints: np.ndarray, classes: np.ndarray, grams: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all classes of a group which hold similar texts."""
+    sizes = np.diff(bounds)
+    _, classes = np.unique(classes, return_inverse=True)
+    values, grams = np.unique(grams, return_inverse=True)
+    own, links = np.zeros(len(values), np.int64), []
+    # A pair of different classes has at least one text outside the largest class.
+    for one in np.flatnonzero(classes != np.bincount(classes).argmax()):
+        apart = classes != classes[one]
+        if not apart.any():
+            break
+        mine = grams[bounds[one]:bounds[one + 1]]
+        own[mine] = 1
+        common = np.add.reduceat(own[grams], bounds[:-1])
+        own[mine] = 0
+        near = np.flatnonzero(apart & (common >= SIMILAR * (sizes + sizes[one] - common)))
+        joined, at = np.unique(classes[near], return_index=True)
+        links += [(int(prints[one]), int(prints[k])) for k in near[at]]
+        classes[np.isin(classes, joined)] = classes[one]
+    return links
+
+
+def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of all groups; the rows of a group follow each other, also from one batch to the next."""
+    def linked(rows: pa.Table, cuts: np.ndarray) -> pa.RecordBatch:
+        prints, classes = rows["print"].to_numpy(), rows["class"].to_numpy()
+        lists = rows["grams"].combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        grams, bounds = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        links = []
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            links += _links_between(prints[low:high], classes[low:high], grams[bounds[low]:bounds[high]], bounds[low:high + 1] - bounds[low])
+        a, b = zip(*links) if links else ((), ())
+        return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held and held[-1]["group"][-1] == batch["group"][0] == batch["group"][-1]:
+            held.append(batch)
+            continue
+        rows = pa.Table.from_batches([*held, batch])
+        group = rows["group"].to_numpy()
+        cuts = np.concatenate([[0], np.flatnonzero(group[1:] != group[:-1]) + 1])
+        if len(cuts) > 1:
+            yield linked(rows.slice(0, cuts[-1]), cuts)
+        held = rows.slice(cuts[-1]).to_batches()
+    if held:
+        rows = pa.Table.from_batches(held)
+        yield linked(rows, np.array([0, len(rows)]))
+
+
+def _links_between_classes(shared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between texts that share a band but no class, from all such pairs."""
+    # The two texts of a smaller band have been compared.
+    members = shared.where("n > 2").select("band", "value", "print", "shingles")
+    members = members.join(classes, "print", "left").withColumn("class", F.coalesce("class", "print"))
+    bands = members.groupBy("band", "value").agg(
+        F.min("class").alias("least"), F.max("class").alias("most"), F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = members.join(bands.where("least <> most"), ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("print"), "blocks").cast("int"))
+    # Each block meets every other one; a single block meets itself.
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block <> other")
+    group = F.xxhash64("band", "value", F.least("block", "other"), F.greatest("block", "other"))
+    groups = members.select("print", "class", group.alias("group")).join(sets, "print").select("group", "print", "class", "grams")
+    return groups.repartition("group").sortWithinPartitions("group").mapInArrow(_group_links, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (doc_id, class_id, class_size) for every row of ``docs``.
 
@@ -128,45 +199,31 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     kind = rows.schema["id"].dataType.simpleString()
     sketches = written(rows.mapInArrow(_sketch, f"id {kind}, print long, shingles long, bands array<long>"), "sketches")
     usable = sketches.where("id is not null and print is not null")
-    distinct = usable.groupBy("print").agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"))
-    shared = distinct.select("id", "print", F.posexplode("bands").alias("band", "value"))
+    distinct = usable.groupBy("print").agg(F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"), F.max("shingles").alias("shingles"))
+    shared = distinct.select("id", "print", "shingles", F.posexplode("bands").alias("band", "value"))
     sizes = shared.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = written(shared.join(sizes, ["band", "value"]), "shared-bands")
     reach = shared.groupBy("print").agg(F.sum("n").alias("reach"))
     # Of equal reach, a fraction of the hash decides.
     central = F.col("reach") + F.pmod(F.xxhash64("print"), F.lit(1 << 20)) / (1 << 21)
     members = shared.join(reach, "print").select("band", "value", "print", central.alias("central"), F.xxhash64("band", "print").alias("draw"))
-    members = members.withColumn("class", F.col("print"))
     wanted = written(shared.select("id", "print").distinct(), "compared")
     texts = possible_matches(rows, "id", wanted).join(wanted, "id").select("print", "text")
     sets = written(texts.mapInArrow(_shingle_sets, "print long, grams array<long>").dropDuplicates(["print"]), "shingle-sets")
 
-    links, classes = None, None
-    while True:
-        ends = members.groupBy("band", "value").agg(
-            F.max_by("print", "central").alias("low"), F.min_by("print", "draw").alias("high"), F.max_by("class", "central").alias("low_class"),
-            F.min_by("class", "draw").alias("high_class"), F.min("class").alias("least"), F.max("class").alias("most"))
-        open_rows = written(members.join(ends.where("least <> most").drop("least", "most"), ["band", "value"]), "open-bands")
-        apart = F.array(F.struct(F.col("low").alias("end"), F.col("low_class").alias("of")), F.struct(F.col("high").alias("end"), F.col("high_class").alias("of")))
-        pairs = open_rows.select("print", "class", F.explode(apart).alias("other")).where("class <> other.of")
-        pairs = pairs.select(F.least("print", "other.end").alias("a"), F.greatest("print", "other.end").alias("b")).distinct()
-        similar = written(_similar_pairs(pairs, sets), "links")
-        if similar.isEmpty():
-            break
-        links = similar if links is None else links.union(similar)
-        classes = written(components(links).select(F.col("node").alias("print"), F.col("root").alias("class")), "classes")
-
-        def classed(frame: DataFrame, node: str, name: str) -> DataFrame:
-            found = classes.select(F.col("print").alias(node), F.col("class").alias("_class"))
-            return frame.join(found, node, "left").withColumn(name, F.coalesce("_class", node)).drop("_class")
+    def linked_classes(links: DataFrame) -> DataFrame:
+        return written(components(links).select(F.col("node").alias("print"), F.col("root").alias("class")), "classes")
 
-        placed = classed(classed(classed(open_rows.drop("class", "low_class", "high_class"), "print", "class"), "low", "low_class"), "high", "high_class")
-        members = placed.where("class <> low_class and class <> high_class").select("band", "value", "print", "central", "draw", "class")
+    ends = members.groupBy("band", "value").agg(F.array(F.max_by("print", "central"), F.min_by("print", "draw")).alias("ends"))
+    pairs = members.join(ends, ["band", "value"]).select("print", F.explode("ends").alias("end")).where("print <> end")
+    pairs = pairs.select(F.least("print", "end").alias("a"), F.greatest("print", "end").alias("b")).distinct()
+    links = written(_similar_pairs(pairs, sets), "links")
+    classes = linked_classes(links)
+    rest = written(_links_between_classes(shared, classes, sets), "last-links")
+    if not rest.isEmpty():
+        classes = linked_classes(links.union(rest))
 
-    if classes is None:
-        roots = distinct.select("print", F.col("print").alias("root"))
-    else:
-        roots = distinct.select("print").join(classes, "print", "left").select("print", F.coalesce("class", "print").alias("root"))
+    roots = distinct.select("print").join(classes, "print", "left").select("print", F.coalesce("class", "print").alias("root"))
     named = usable.select("print", "id").groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).join(roots, "print")
     classes = named.groupBy("root").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size"))
     by_print = written(named.select("print", "root").join(classes.where("class_size > 1"), "root").drop("root"), "named-classes")

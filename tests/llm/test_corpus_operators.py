@@ -50,6 +50,21 @@ def test_near_duplicates_form_one_class(spark):
     assert classes[103] == classes[104] == 103 and classes[105] == 105
 
 
+def test_all_similar_pairs_share_a_class(spark):
+    """Copies edited so much that only few pairs of a large family are similar."""
+    rng = random.Random(11)
+    original, texts = sentence(rng, 400).split(), []
+    for _ in range(300):
+        copy = list(original)
+        for at in rng.sample(range(400), 6):
+            copy[at] = rng.choice(WORDS)
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    similar = [(i, j) for i in range(300) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(texts_frame(spark, texts)).collect()}
+    assert similar and [(i, j) for i, j in similar if classes[i] != classes[j]] == []
+
+
 def test_repeated_lines_do_not_part_copies(spark):
     rng = random.Random(6)
     line, texts = sentence(rng, 10), []
