@@ -22,8 +22,10 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
 
     Cuts the lineage, survives lost executors, and gives the planner the table's real size.
+    Python workers can import this package from here on.
     """
     spark = df.sparkSession
+    ship_package(spark)
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
