@@ -1,13 +1,15 @@
 """Phrases whose words belong together, found with an FM-index over word numbers per shard of texts.
 
-A shard is what one task reads of a language, up to a fixed number of words.  Its index holds the word that
+A shard is what one task reads of a language, up to a fixed number of words.  Every pass builds its index anew, which
+is cheaper than to store and move it.  The index holds the word that
 stands before (and, in a second one over the reversed text, after) every position, with positions sorted by
 the words that follow.  The occurrences of a phrase are an interval of each index; looking at the words inside
 extends all phrases at once to the left or the right and counts the longer ones.  Four words
 are the longest phrase, so positions are sorted by four words and no further.
 
-No phrase is frequent unless its parts are.  Shards first count word pairs, then list only phrases all of
-whose pairs may be frequent by a fixed-size bitmap; the sums across shards decide.
+No phrase is frequent unless its parts are.  Shards count words, then pairs, then triples; a fixed-size bitmap of
+those that are frequent in all shards together says which longer ones to count next.  The last pass lists the
+phrases that are left, and the sums across shards decide.
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.corpus import read_corpus, written
 from marketlake.llm.words import mixed, text_slices
+from marketlake.session import ship_package
 
 #: Words of a shard, and of the longest phrase.
 SHARD, LONGEST = 1 << 20, 4
@@ -70,10 +74,10 @@ class Intervals:
 
 
 class ShardIndex:
-    """The two indexes of a shard; symbol 0 separates pieces."""
+    """The two indexes of a shard's text, a ring of words in which 0 separates pieces."""
 
-    def __init__(self, before: np.ndarray, after: np.ndarray):
-        self.neighbours = before, after
+    def __init__(self, text: np.ndarray):
+        self.neighbours = word_before(text), word_before(text[::-1])
         self.jumps = []
         for symbols in self.neighbours:
             # Where the interval begins that extends a phrase by the symbol at a position.
@@ -105,25 +109,30 @@ class ShardIndex:
         return found.where(word > 0)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index the texts (second column) of each language (first column)."""
-    held, size = {}, 0
-
-    def built() -> Iterator[pa.RecordBatch]:
-        for lang, parts in held.items():
-            coded = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
-            fresh = np.concatenate([fresh for _, fresh in parts])
-            # Every piece follows a separator.
-            text = np.zeros(len(fresh) + fresh.sum(), np.int32)
-            symbols = coded.indices.to_numpy() + 1
-            text[np.arange(len(fresh)) + np.cumsum(fresh)] = symbols
-            yield pa.record_batch({
-                "lang": pa.array([lang], pa.string()),
-                "words": pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary.cast(pa.string())),
-                "counts": pa.array([np.bincount(symbols)[1:]], pa.list_(pa.int64())),
-                "before": pa.array([word_before(text).tobytes()], pa.binary()),
-                "after": pa.array([word_before(text[::-1]).tobytes()], pa.binary()),
-            })
+def _word_ids(lang: str, words: pa.Array, seed: int) -> np.ndarray:
+    """A number for each word of a language."""
+    own, word = (hash_array(np.array(x, object), hash_key=f"{seed:016d}", categorize=False) for x in ([lang], words.to_pylist()))
+    return mixed(word * np.uint64(31) + own).view(np.int64)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """Language, distinct words, their ids (that of the separator first) and text of each shard.
+
+    The batches hold languages and texts.  Once a task holds enough words, those of the largest language leave.
+    """
+    held = {}
+
+    def taken(lang: str) -> tuple[str, pa.Array, np.ndarray, np.ndarray]:
+        parts = held.pop(lang)
+        coded = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
+        fresh = np.concatenate([fresh for _, fresh in parts])
+        # Every piece follows a separator.
+        text = np.zeros(len(fresh) + fresh.sum(), np.int32)
+        text[np.arange(len(fresh)) + np.cumsum(fresh)] = coded.indices.to_numpy() + 1
+        return lang, coded.dictionary, np.concatenate([[0], _word_ids(lang, coded.dictionary, seed)]), text
+
+    def size(lang: str) -> int:
+        return sum(len(words) for words, _ in held[lang])
 
     for batch in batches:
         for texts in text_slices(batch.column(1), fold=True):
@@ -133,15 +142,18 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in np.unique(kind):
                 mine = kind == k
                 held.setdefault(langs.dictionary[int(k)].as_py(), []).append((words.filter(pa.array(mine)), fresh[mine]))
-            size += len(words)
-            if size >= SHARD:
-                yield from built()
-                held, size = {}, 0
-    yield from built()
+            while sum(map(size, held)) >= SHARD:
+                yield taken(max(held, key=size))
+    while held:
+        yield taken(next(iter(held)))
 
 
-def _pair_prints(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mixed(mixed(left.view(np.uint64)) * np.uint64(31) + right.view(np.uint64)).view(np.int64)
+def _prints(phrases: np.ndarray) -> np.ndarray:
+    """A hash of each row of word ids; that of a single word is its id."""
+    out = phrases[:, 0].view(np.uint64)
+    for word in phrases.T[1:]:
+        out = mixed(mixed(out) * np.uint64(31) + word.view(np.uint64))
+    return out.view(np.int64)
 
 
 def _bitmap(keys: DataFrame, key: str) -> np.ndarray:
@@ -159,51 +171,63 @@ def _maybe(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _opened(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[tuple[np.ndarray, ShardIndex, Intervals]]:
-    """Word ids, index and frequent word pairs of each shard (columns ids, before, after)."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            ids = np.concatenate([[0], batch["ids"][row].values.to_numpy()]).astype(np.int64)
-            index = ShardIndex(*(np.frombuffer(batch[side][row].as_buffer(), np.int32) for side in ("before", "after")))
-            common = _maybe(frequent, ids)
-            words = index.single_words()
-            pairs = index.extended(words.where(common[words.words[:, 0]]), right=False)
-            yield ids, index, pairs.where(common[pairs.words[:, 0]])
+def _candidates(batches: Iterator[pa.RecordBatch], seed: int, maps: list[np.ndarray]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """For each shard and length from two words on: phrases (word ids, occurrences) that may be frequent.
+
+    ``maps`` are the bitmaps of frequent phrases of one word, two words and so on.  The longest phrases are
+    those one word longer than the last map's, with all their parts in it.
+    """
+    for _, _, ids, text in _shards(batches, seed):
+        index, levels = ShardIndex(text), []
+        found = index.single_words()
+        for length, table in enumerate(maps, 1):
+            right = length % 2 == 0
+            found = index.extended(found.where(_maybe(table, _prints(ids[found.words]))), right)
+            end = found.words[:, 1:] if right else found.words[:, :-1]
+            found = found.where(_maybe(table, _prints(ids[end])))
+            if length < len(maps):
+                found = found.where(_maybe(maps[length], _prints(ids[found.words])))
+            levels.append((ids[found.words], found.sizes.astype(np.int64)))
+        yield levels
+
+
+def _numbered_words(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Words (lang, word, id, n) of all texts, and the seed of their ids, which gives no two words the same one."""
+    for seed in count():
+        def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lang, words, ids, text in _shards(batches, seed):
+                yield pa.record_batch({"lang": pa.repeat(pa.scalar(lang), len(words)), "word": words.cast(pa.string()),
+                                       "id": ids[1:], "n": np.bincount(text, minlength=len(ids))[1:]})
+
+        each = texts.mapInArrow(word_counts, "lang string, word string, id long, n long")
+        words = written(each.groupBy("lang", "word", "id").agg(F.sum("n").alias("n")), "words")
+        if words.groupBy("id").count().where("count > 1").isEmpty():
+            return words, seed
 
 
 def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Words (lang, word, id, n), and phrases (phrase, n) of up to four word ids, that occur ``least`` times."""
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.col(text_col))
-    shards = written(texts.mapInArrow(_shards, "lang string, words array<string>, counts array<long>, before binary, after binary"), "shards")
-    each = shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-    words = written(each.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")), "words")
-    # Word ids are hashes, with a seed that gives no two words the same one.
-    seed = next(s for s in count() if words.groupBy(F.xxhash64(F.lit(s), "lang", "word")).count().where("count > 1").isEmpty())
-    words = words.withColumn("id", F.xxhash64(F.lit(seed), "lang", "word"))
-    frequent = _bitmap(words.where(F.col("n") >= least), "id")
-    numbered = shards.select(F.transform("words", lambda w: F.xxhash64(F.lit(seed), "lang", w)).alias("ids"), "before", "after")
-
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, _, pairs in _opened(batches, frequent):
-            yield pa.record_batch({"print": _pair_prints(*ids[pairs.words].T.copy()), "n": pairs.sizes.astype(np.int64)})
-
-    pairs = numbered.mapInArrow(pair_counts, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-    together = _bitmap(pairs.where(F.col("n") >= least), "print")
+    ship_package(docs.sparkSession)
+    words, seed = _numbered_words(texts)
+    maps = [_bitmap(words.where(F.col("n") >= least), "id")]
+
+    def longest_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for levels in _candidates(batches, seed, maps):
+            phrases, sizes = levels[-1]
+            yield pa.record_batch({"print": _prints(phrases), "n": sizes})
 
     def phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, index, found in _opened(batches, frequent):
-            for right in (None, False, True):
-                if right is not None:
-                    found = index.extended(found, right)
-                # The pair at the new end must be frequent as well.
-                end = ids[found.words[:, -2:] if right else found.words[:, :2]]
-                found = found.where(_maybe(together, _pair_prints(*end.T.copy())))
-                values = ids[found.words]
-                bounds = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-                yield pa.record_batch({"phrase": pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.ravel())),
-                                       "n": found.sizes.astype(np.int64)})
-
-    phrases = numbered.mapInArrow(phrase_counts, "phrase array<long>, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+        for levels in _candidates(batches, seed, maps):
+            for phrases, sizes in levels:
+                bounds = np.arange(len(phrases) + 1, dtype=np.int32) * phrases.shape[1]
+                yield pa.record_batch({"phrase": pa.ListArray.from_arrays(pa.array(bounds), pa.array(phrases.ravel())), "n": sizes})
+
+    # A shard's counts are sums already: aggregating once more before the shuffle would only fill memory.
+    while len(maps) < LONGEST - 1:
+        counts = texts.mapInArrow(longest_counts, "print long, n long").repartition("print").groupBy("print").agg(F.sum("n").alias("n"))
+        maps.append(_bitmap(counts.where(F.col("n") >= least), "print"))
+    phrases = texts.mapInArrow(phrase_counts, "phrase array<long>, n long").repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
     common = words.where(F.col("n") >= least).select(F.array("id").alias("phrase"), "n")
     return words, written(phrases.where(F.col("n") >= least).unionByName(common), "phrases")
 

@@ -152,7 +152,7 @@ def test_phrases_equal_plain_counts(spark, monkeypatch):
 def test_shard_intervals_count_occurrences():
     choice = random.Random(5)
     text = np.array([0] + [choice.choice([0, 1, 1, 2, 3]) for _ in range(400)], np.int32)
-    index = collocations.ShardIndex(collocations.word_before(text), collocations.word_before(text[::-1]))
+    index = collocations.ShardIndex(text)
     found = index.single_words()
     for length, right in ((2, False), (3, True), (4, False)):
         found = index.extended(found, right)
