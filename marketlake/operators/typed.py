@@ -35,12 +35,24 @@ def typed_lake_bars(lake_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def clean_bars(lake_rows: DataFrame) -> DataFrame:
-    """One bar per (symbol, bar_time) from the typed rows that can be trusted.
+def usable_bars(lake_rows: DataFrame) -> DataFrame:
+    """Typed rows that can be trusted, copies and revisions included.
 
     A row is usable when it has a symbol, a bar time and a close, and its bar
     time's date agrees with both its own date text and its directory (this
-    drops snapshot backfills and misplaced rows).  Copies and revisions of a bar
+    drops snapshot backfills and misplaced rows).
+    """
+    typed = typed_lake_bars(lake_rows, keep=("landed_at",))
+    return typed.where(
+        F.col("symbol").isNotNull() & F.col("bar_time").isNotNull() & F.col("close").isNotNull()
+        & (F.to_date("bar_time") == F.col("bar_date")) & (F.col("bar_date") == F.col("dir_date"))
+    )
+
+
+def clean_bars(lake_rows: DataFrame) -> DataFrame:
+    """One bar per (symbol, bar_time) from the usable rows.
+
+    Copies and revisions of a bar
     collapse to the one with the latest ``landed_at``, then the greatest close,
     then the greatest volume, NULLs last.
 
@@ -48,12 +60,7 @@ def clean_bars(lake_rows: DataFrame) -> DataFrame:
     out by symbol and day, so a symbol holding a third of all rows is spread over
     tasks by its days, and rollups to a day or less need no further shuffle.
     """
-    typed = typed_lake_bars(lake_rows, keep=("landed_at",))
-    usable = typed.where(
-        F.col("symbol").isNotNull() & F.col("bar_time").isNotNull() & F.col("close").isNotNull()
-        & (F.to_date("bar_time") == F.col("bar_date")) & (F.col("bar_date") == F.col("dir_date"))
-    )
-    best = usable.repartition("symbol", "bar_date").groupBy("symbol", "bar_date", "bar_time").agg(
+    best = usable_bars(lake_rows).repartition("symbol", "bar_date").groupBy("symbol", "bar_date", "bar_time").agg(
         F.max(F.struct("landed_at", "close", "volume", "open", "high", "low", "asset_class",
                        "dataset")).alias("k")
     )

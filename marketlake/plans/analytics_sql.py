@@ -74,6 +74,20 @@ DAILY_BARS = _with(TYPED_ROWS, CLEAN_BARS, DAILY) + """
 SELECT symbol, bar_date, asset_class, open, high, low, close, volume, bars FROM daily
 """
 
+# Bars of the rows landed by the last load run, with the last run before which a usable row of the day landed.
+DAILY_BARS_TABLE = _with(TYPED_ROWS.replace("FROM lake_rows", "FROM lake_rows WHERE landed_at <= (SELECT max(load_ts) FROM load_runs)"),
+                         CLEAN_BARS, DAILY) + """,
+landings AS (
+  SELECT bar_date, max(landed_at) AS landed_at FROM typed
+  WHERE symbol IS NOT NULL AND bar_time IS NOT NULL AND close IS NOT NULL
+    AND CAST(bar_time AS DATE) = bar_date AND bar_date = dir_date
+  GROUP BY bar_date
+)
+SELECT symbol, bar_date, asset_class, open, high, low, close, volume, bars,
+  (SELECT min(load_ts) FROM load_runs WHERE load_ts >= landings.landed_at) AS loaded_at
+FROM daily JOIN landings USING (bar_date)
+"""
+
 WEEKLY_BARS = _with(TYPED_ROWS, CLEAN_BARS, DAILY, WEEKLY) + """
 SELECT symbol, week_start, open, high, low, close, volume, days, bars FROM weekly
 """

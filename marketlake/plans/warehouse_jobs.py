@@ -23,9 +23,11 @@ from ..functions.parsing import date_text_between
 from ..operators import dimensions as dims
 from ..operators import quality
 from ..operators.facts import fact_rows, resolve_fact_keys
+from ..operators.history import fact_differences, lake_at, lake_history
 from ..operators.typed import typed_lake_bars
 from ..session import cut_lineage, scratch_path
 from ..sinks import warehouse as W
+from ..sources.lake_files import scan_bar_dates
 from ..sources.tables import read_table
 
 ALL_STEPS = ("dimensions", "stock", "forex", "index")
@@ -59,9 +61,11 @@ def run_weekly_load(spark: SparkSession, lake_rows: DataFrame, wh: W.Warehouse,
 
 def apply_load_runs(spark: SparkSession, lake_rows: DataFrame, wh: W.Warehouse,
                     runs: list[tuple[dt.date, dt.datetime]], steps: Iterable[str] = ALL_STEPS,
-                    database: str | None = None) -> None:
+                    database: str | None = None, as_held: bool = False) -> None:
     """Apply a list of weekly load runs, in the given order, in one pass over the lake.
 
+    With ``as_held``, ``lake_rows`` is a lake history, and each run sees the rows held at its load time.
+
     The warehouse ends exactly as if each run had been applied one after
     another, for these reasons:
 
@@ -89,9 +93,11 @@ def apply_load_runs(spark: SparkSession, lake_rows: DataFrame, wh: W.Warehouse,
         "run_no INT, week_start DATE, run_load_ts TIMESTAMP_NTZ")
     mondays = [previous_week_dates(a)[0] for a, _ in runs]
     near = lake_rows.where(date_text_between(min(mondays), max(mondays) + dt.timedelta(days=4)))
-    typed = typed_lake_bars(near, keep=("year", "month", "day"))
+    held = ("held_from", "held_until") if as_held else ()
+    typed = typed_lake_bars(near, keep=("year", "month", "day", *held))
+    seen = (F.expr("held_from <= run_load_ts AND (held_until IS NULL OR held_until > run_load_ts)") if as_held else F.lit(True))
     tagged = (typed.where(F.weekday("bar_date") < 5).withColumn("week_start", week_start("bar_date"))
-              .join(F.broadcast(run_df), "week_start")
+              .join(F.broadcast(run_df), "week_start").where(seen)
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         if "dimensions" in steps:
@@ -148,7 +154,22 @@ def weekly_load(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEF
     run_weekly_load(spark, read_table(spark, tables_dir, "lake_rows"), wh, to_date_value(as_of),
                     to_timestamp_value(load_ts), database=catalog_name(wh))
     # The warehouse may hold other weeks: the run wrote the facts of its own Monday to Friday.
-    monday, friday, _ = previous_week_dates(to_date_value(as_of))
+    return week_facts(spark, wh, to_date_value(as_of))
+
+
+def weekly_load_from_lake(spark: SparkSession, lake_root: str, wh: W.Warehouse, as_of: dt.date, load_ts: dt.datetime) -> DataFrame:
+    """The weekly job on the CSV lake's files; returns the fact rows of its week.
+
+    Only files with a bar of the week are read, snapshot directories of other days included.
+    """
+    monday, friday, _ = previous_week_dates(as_of)
+    run_weekly_load(spark, scan_bar_dates(spark, lake_root, monday, friday), wh, as_of, load_ts, database=catalog_name(wh))
+    return week_facts(spark, wh, as_of)
+
+
+def week_facts(spark: SparkSession, wh: W.Warehouse, as_of: dt.date) -> DataFrame:
+    """The fact rows of the week that a run at ``as_of`` loads."""
+    monday, friday, _ = previous_week_dates(as_of)
     return W.read_fact(spark, wh).where(F.col("date_key").between(int(f"{monday:%Y%m%d}"), int(f"{friday:%Y%m%d}")))
 
 
@@ -172,6 +193,21 @@ def backfill_weeks(spark: SparkSession, tables_dir: str, warehouse: str | None =
     return W.read_fact(spark, wh)
 
 
+def fact_lake_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the fact table that the listed runs left with the one they would give from today's lake.
+
+    The loaded side replays every run on the lake as it stood at the run's load time; the current side on the lake as
+    it is now, later landings and rewritten directories included.
+    """
+    runs = [(r.as_of, r.load_ts) for r in
+            read_table(spark, tables_dir, "load_runs").select("as_of", "load_ts").orderBy("load_ts", "run_id").collect()]
+    history = lake_history(read_table(spark, tables_dir, "lake_rows"), read_table(spark, tables_dir, "lake_rewrites"))
+    loaded, current = (fresh_warehouse(spark, tables_dir, label) for label in ("loaded", "current"))
+    apply_load_runs(spark, history, loaded, runs, as_held=True)
+    apply_load_runs(spark, lake_at(history), current, runs)
+    return fact_differences(W.read_fact(spark, loaded), W.read_fact(spark, current))
+
+
 def late_bar_reload(spark: SparkSession, tables_dir: str,
                     load_ts: str | dt.datetime = dt.datetime(2024, 10, 7, 14, 40),
                     warehouse: str | None = None) -> DataFrame:
