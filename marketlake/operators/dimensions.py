@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import assets
@@ -152,6 +152,34 @@ def repair_instruments(held_instruments: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"k.v_{c}").alias(c) for c in cols])
 
 
+def apply_listing(history: DataFrame, listing: DataFrame) -> DataFrame:
+    """The next state of an instrument history, given the exchange listing of one day.
+
+    A stock whose listed market differs from that of its current version gets a new version from the listing's day on,
+    and the old one ends the day before.  Missing names come from the listing.  The same listing, or an older one, changes
+    nothing.  Rows without history are current versions.
+    """
+    labels = F.create_map(*[F.lit(x) for market, label in assets.MARKET_LABELS.items() for x in (label, market)])
+    listed = listing.select(
+        F.concat(F.col("code").cast("string"), F.lit(assets.STOCK_SUFFIX)).alias("symbol"), F.lit("stock").alias("instrument_type"),
+        labels[F.col("segment")].alias("listed_market"), F.col("issue_name").alias("listed_name"), F.col("listing_date").alias("listed_on"))
+    rows = history.join(listed, ["symbol", "instrument_type"], "left").withColumns(
+        {"name": F.coalesce("name", "listed_name"), "is_current": F.coalesce("is_current", F.lit(True))})
+    moved = F.coalesce(F.col("is_current") & F.col("listed_market").isNotNull() & ~F.col("listed_market").eqNullSafe(F.col("market"))
+                       & (F.col("effective_start_date").isNull() | (F.col("effective_start_date") < F.col("listed_on"))), F.lit(False))
+
+    def version(market, start, end, current) -> Column:
+        return F.struct(market.alias("market"), start.alias("effective_start_date"), end.alias("effective_end_date"), current.alias("is_current"))
+
+    start, end = F.col("effective_start_date"), F.col("effective_end_date")
+    versions = F.when(moved, F.array(
+        version(F.col("market"), start, F.date_sub("listed_on", 1), F.lit(False)),
+        version(F.col("listed_market"), F.col("listed_on"), F.lit(None).cast("date"), F.lit(True)),
+    )).otherwise(F.array(version(F.col("market"), start, end, F.col("is_current"))))
+    kept = ("instrument_key", "symbol", "name", "instrument_type", "currency", "exchange")
+    return rows.select(*kept, F.explode(versions).alias("v")).select(*kept, "v.*").select(*history.columns)
+
+
 def stale_instruments(held_instruments: DataFrame, lake_rows: DataFrame, as_of: dt.date) -> DataFrame:
     """Held (symbol, type) pairs with no lake bar of that class in last week's window."""
     monday, friday, _ = previous_week_dates(as_of)

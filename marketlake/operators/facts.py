@@ -64,3 +64,22 @@ def resolve_fact_keys(window: DataFrame, dim_instrument: DataFrame, dim_date: Da
         .cast("bigint").alias("fact_rows"),
     )
 
+
+def monthly_activity(facts: DataFrame, dim_date: DataFrame, dim_instrument: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Trading days, instruments, bars, volume and traded value per month, type, exchange and currency.
+
+    Copies of a fact row count once, and rows outside the partition of their own date (snapshots) don't count.  The date
+    dimension is joined on the partition columns too, so a filter on it (``since``) skips fact partitions at run time.
+    Where symbols share a key, the smallest one gives exchange and currency, so that no fact row is multiplied.
+    """
+    dates = dim_date.where(F.col("full_date") >= F.lit(since)) if since else dim_date
+    dates = dates.select("date_key", "year", "month", "day")
+    rows = facts.join(dates, ["date_key", "year", "month", "day"]).select(facts.columns).distinct()
+    daily = rows.groupBy("year", "month", "date_key", "instrument_type", "instrument_key").agg(
+        F.count(F.lit(1)).alias("bars"), F.sum("volume").alias("volume"), F.sum(F.col("close") * F.col("volume")).alias("value"))
+    first = dim_instrument.groupBy("instrument_key", "instrument_type").agg(
+        F.min(F.struct("symbol", "exchange", "currency")).alias("first")).select("instrument_key", "instrument_type", "first.exchange", "first.currency")
+    return daily.join(first, ["instrument_key", "instrument_type"]).groupBy("year", "month", "instrument_type", "exchange", "currency").agg(
+        F.countDistinct("date_key").alias("trading_days"), F.countDistinct("instrument_key").alias("instruments"),
+        F.sum("bars").alias("bars"), F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("traded_value"))

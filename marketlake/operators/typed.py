@@ -35,14 +35,14 @@ def typed_lake_bars(lake_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def usable_bars(lake_rows: DataFrame) -> DataFrame:
+def usable_bars(lake_rows: DataFrame, keep: tuple[str, ...] = ("landed_at",)) -> DataFrame:
     """Typed rows that can be trusted, copies and revisions included.
 
     A row is usable when it has a symbol, a bar time and a close, and its bar
     time's date agrees with both its own date text and its directory (this
     drops snapshot backfills and misplaced rows).
     """
-    typed = typed_lake_bars(lake_rows, keep=("landed_at",))
+    typed = typed_lake_bars(lake_rows, keep=keep)
     return typed.where(
         F.col("symbol").isNotNull() & F.col("bar_time").isNotNull() & F.col("close").isNotNull()
         & (F.to_date("bar_time") == F.col("bar_date")) & (F.col("bar_date") == F.col("dir_date"))

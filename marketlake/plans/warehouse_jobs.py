@@ -22,13 +22,14 @@ from ..functions.calendar import previous_week_dates, to_date_value, to_timestam
 from ..functions.parsing import date_text_between
 from ..operators import dimensions as dims
 from ..operators import quality
-from ..operators.facts import fact_rows, resolve_fact_keys
+from ..operators.facts import fact_rows, monthly_activity, resolve_fact_keys
 from ..operators.history import fact_differences, lake_at, lake_history
 from ..operators.typed import typed_lake_bars
 from ..session import cut_lineage, scratch_path
 from ..sinks import warehouse as W
 from ..sources.lake_files import scan_bar_dates
 from ..sources.tables import read_table
+from ..streaming.jobs import lake_to_fact_batch
 
 ALL_STEPS = ("dimensions", "stock", "forex", "index")
 
@@ -270,6 +271,47 @@ def instrument_dim_repair(spark: SparkSession, tables_dir: str, warehouse: str |
     return spark.read.schema(schemas.DIM_INSTRUMENT).parquet(path)
 
 
+def shared_warehouse_load(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replay the listed load runs on a warehouse that a stream of landed lake rows writes as well.
+
+    Before each run, the stream appends what has landed since the run before; the run then replaces the partitions of its
+    week with all rows landed by its load time.  Returns the final fact table.
+    """
+    lake = read_table(spark, tables_dir, "lake_rows")
+    runs = read_table(spark, tables_dir, "load_runs").select("as_of", "load_ts").orderBy("load_ts", "run_id").collect()
+    wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "shared")
+    landed, since = F.col("landed_at"), None
+    for batch, run in enumerate([*runs, None]):
+        until = F.lit(run["load_ts"]).cast("timestamp_ntz") if run else None
+        fresh = (F.lit(True) if since is None else landed > since) & (F.lit(True) if until is None else landed <= until)
+        lake_to_fact_batch(spark, wh, lake.where(fresh), batch, "landings")
+        if run:
+            run_weekly_load(spark, lake.where(landed <= until), wh, run["as_of"], run["load_ts"])
+            since = until
+    return W.read_fact(spark, wh)
+
+
+def instrument_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Apply the exchange listing to the table of instrument versions, which starts from the repaired dimension.
+
+    The dimension itself stays as it is: fact loads join it by symbol and need one row for each.
+    """
+    table = table or scratch_path(spark, "instrument-history")
+    if W.table_exists(spark, table):
+        history = spark.read.schema(schemas.DIM_INSTRUMENT).parquet(table)
+    else:
+        history = dims.repair_instruments(read_table(spark, tables_dir, "held_instruments"))
+    W.replace_table(dims.apply_listing(history, read_table(spark, tables_dir, "listing")), table, schemas.DIM_INSTRUMENT)
+    return spark.read.schema(schemas.DIM_INSTRUMENT).parquet(table)
+
+
+def warehouse_monthly_report(spark: SparkSession, tables_dir: str, warehouse: str | None = None, since: dt.date | None = None) -> DataFrame:
+    """Trading activity per month, exchange and currency from a rebuilt warehouse."""
+    wh = W.Warehouse(warehouse or scratch_path(spark, "report"))
+    rebuild_fact_all(spark, tables_dir, warehouse=wh.root)
+    return monthly_activity(W.read_fact(spark, wh), W.read_dim_date(spark, wh), W.read_dim_instrument(spark, wh), since)
+
+
 # ---- single steps of the weekly load ----
 
 def upsert_dim_date(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,

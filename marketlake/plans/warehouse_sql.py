@@ -225,3 +225,29 @@ late AS (
     TIMESTAMP '2024-10-07 14:40:00' AS load_ts
   FROM late
 )""")
+
+INSTRUMENT_HISTORY = """
+WITH repaired AS (""" + INSTRUMENT_DIM_REPAIR + """), listed AS (
+  SELECT r.* REPLACE (coalesce(r.name, l.issue_name) AS name), l.listing_date,
+    CASE l.segment WHEN 'プライム（内国株式）' THEN 'prime' WHEN 'スタンダード（内国株式）' THEN 'standard'
+      WHEN 'グロース（内国株式）' THEN 'growth' WHEN 'ETF・ETN' THEN 'etf' END AS listed_market
+  FROM repaired r LEFT JOIN listing l ON r.instrument_type = 'stock' AND CAST(l.code AS VARCHAR) || '.T' = r.symbol
+), moved AS (SELECT *, coalesce(listed_market IS DISTINCT FROM market AND listed_market IS NOT NULL, false) AS moves FROM listed)
+SELECT instrument_key, symbol, name, instrument_type, market, currency, exchange, CAST(NULL AS DATE) AS effective_start_date,
+  CASE WHEN moves THEN CAST(listing_date - 1 AS DATE) END AS effective_end_date, NOT moves AS is_current FROM moved
+UNION ALL
+SELECT instrument_key, symbol, name, instrument_type, listed_market, currency, exchange, listing_date, NULL, true FROM moved WHERE moves
+"""
+
+WAREHOUSE_MONTHLY_REPORT = """
+WITH facts AS (
+  SELECT DISTINCT * FROM (""" + REBUILD_FACT_ALL + """) WHERE date_key = year * 10000 + month * 100 + day
+), instruments AS (
+  SELECT instrument_key, instrument_type, exchange, currency FROM (""" + REBUILD_DIM_INSTRUMENT + """)
+  QUALIFY row_number() OVER (PARTITION BY instrument_key, instrument_type ORDER BY symbol) = 1)
+SELECT year, month, instrument_type, exchange, currency, count(DISTINCT date_key) AS trading_days,
+  count(DISTINCT instrument_key) AS instruments, count(*) AS bars, CAST(coalesce(sum(volume), 0) AS BIGINT) AS volume,
+  coalesce(sum(close * volume), 0) AS traded_value
+FROM facts JOIN instruments USING (instrument_key, instrument_type)
+GROUP BY ALL
+"""

@@ -9,18 +9,21 @@ never see a half-written partition, and a failed write leaves the old data.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from .. import schemas
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Locations of the three warehouse tables under one root folder."""
+    """Locations of the three warehouse tables and the ledger of stream batches under one root folder."""
 
     root: str
 
@@ -36,6 +39,10 @@ class Warehouse:
     def fact_market_data(self) -> str:
         return f"{self.root.rstrip('/')}/fact_market_data"
 
+    @property
+    def stream_batches(self) -> str:
+        return f"{self.root.rstrip('/')}/stream_batches"
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table folder exists (resolving a path lists it; no Spark job runs)."""
@@ -110,6 +117,49 @@ def overwrite_fact_partitions(rows: DataFrame, wh: Warehouse) -> None:
      .partitionBy(*schemas.FACT_PARTITIONS).parquet(wh.fact_market_data))
 
 
+BATCHES = StructType([StructField("stream", StringType()), StructField("batch_id", LongType()),
+                      StructField("load_timestamp", TimestampNTZType()), StructField("finished", BooleanType())])
+
+
+def _batch_entries(spark: SparkSession, wh: Warehouse, stream: str, batch_id: int) -> list:
+    if not table_exists(spark, wh.stream_batches):
+        return []
+    held = spark.read.schema(BATCHES).parquet(wh.stream_batches)
+    return held.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).collect()
+
+
+def append_fact_batch(rows: DataFrame, wh: Warehouse, stream: str, batch_id: int) -> None:
+    """Append one stream batch to its fact partitions, once, however often the batch is delivered.
+
+    The warehouse keeps a ledger of batches.  A batch is entered with its load time before its rows are written, and
+    entered as finished afterwards.  A finished batch adds nothing again, even if a load has replaced its partitions since.
+    A batch that was entered but not finished may have left some of its files: its partitions are
+    rewritten without the rows of its load time, which no other writer uses.  ``rows`` need no load time.
+    """
+    spark = rows.sparkSession
+    entries = _batch_entries(spark, wh, stream, batch_id)
+    if any(e["finished"] for e in entries):
+        return
+
+    def enter(stamp: dt.datetime, finished: bool) -> None:
+        spark.createDataFrame([(stream, batch_id, stamp, finished)], BATCHES).coalesce(1).write.mode("append").parquet(wh.stream_batches)
+
+    stamp = entries[0]["load_timestamp"] if entries else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    cols = [f.name for f in schemas.FACT_MARKET_DATA.fields]
+    stamped = rows.withColumn("load_timestamp", F.lit(stamp).cast("timestamp_ntz")).select(*cols)
+    if entries:
+        stamped = cut_lineage(stamped)
+        touched = stamped.select(*schemas.FACT_PARTITIONS).distinct()
+        others = read_fact(spark, wh).join(touched, list(schemas.FACT_PARTITIONS), "left_semi").where(
+            ~F.col("load_timestamp").eqNullSafe(F.lit(stamp).cast("timestamp_ntz"))).select(*cols)
+        overwrite_fact_partitions(cut_lineage(stamped.unionByName(others)), wh)
+    else:
+        enter(stamp, False)
+        (stamped.hint("rebalance", *schemas.FACT_PARTITIONS).write.mode("append")
+         .partitionBy(*schemas.FACT_PARTITIONS).parquet(wh.fact_market_data))
+    enter(stamp, True)
+
+
 def register_tables(spark: SparkSession, wh: Warehouse, database: str) -> None:
     """Declare the three tables in the session catalog over their paths and make
     every partition written so far visible (path writes bypass the catalog)."""

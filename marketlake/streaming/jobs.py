@@ -59,16 +59,15 @@ def run_to_completion(query) -> None:
 
 # ---------------------------------------------------------------- lake -> fact
 
-def lake_to_fact_batch(spark: SparkSession, wh: W.Warehouse, batch: DataFrame, batch_id: int) -> None:
+def lake_to_fact_batch(spark: SparkSession, wh: W.Warehouse, batch: DataFrame, batch_id: int, stream: str = "lake") -> None:
     """Load one micro-batch of landed lake rows into the warehouse.
 
     New symbols get one instrument row whose type is the class of their
     earliest-landed row (ties go to stock, then forex, then index); new bar
     dates of loadable rows get date rows.  Both are appended before the facts.
-    Fact rows go to their (type, year, month, day) partition under a
-    ``batch_id`` sub-partition written with dynamic overwrite, so a replayed
-    batch replaces exactly its own earlier output.  The dimension appends
-    anti-join against what is held, so a replay adds nothing twice.
+    The dimension appends anti-join against what is held, and the fact append
+    keeps a ledger of batches, so a replay adds nothing twice.  Fact rows lie in
+    the same partitions as those of the weekly loads, which may replace them.
     """
     rows = cut_lineage(batch)
     typed = typed_lake_bars(rows, keep=("year", "month", "day", "landed_at"))
@@ -85,27 +84,20 @@ def lake_to_fact_batch(spark: SparkSession, wh: W.Warehouse, batch: DataFrame, b
     new_dates = (loadable.select(F.col("bar_date").alias("d")).distinct()
                  .select(*date_dimension_columns("d")).join(held_dates, "date_key", "left_anti"))
     W.append_rows(new_dates, wh.dim_date, schemas.DIM_DATE)
-    facts = fact_rows(loadable, W.read_dim_instrument(spark, wh), W.read_dim_date(spark, wh),
-                      F.current_timestamp().cast("timestamp_ntz"))
-    cols = [f.name for f in schemas.FACT_MARKET_DATA.fields]
-    (facts.select(*cols, F.lit(batch_id).cast("bigint").alias("batch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*schemas.FACT_PARTITIONS, "batch_id").parquet(wh.fact_market_data))
+    facts = fact_rows(loadable, W.read_dim_instrument(spark, wh), W.read_dim_date(spark, wh), F.lit(None))
+    W.append_fact_batch(facts, wh, stream, batch_id)
 
 
 def stream_lake_to_fact(spark: SparkSession, source: str, wh: W.Warehouse, checkpoint: str,
                         files_per_batch: int = 1):
-    """Start the continuous lake-to-warehouse load; returns the running query."""
+    """Start the continuous lake-to-warehouse load; returns the running query.
+
+    The checkpoint folder names the stream in the warehouse's ledger: batch numbers start anew with a new checkpoint.
+    """
     W.create_tables(spark, wh)
     stream = read_file_stream(spark, source, LAKE_ROW_SCHEMA, files_per_batch)
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda b, i: lake_to_fact_batch(spark, wh, b, i)).start())
-
-
-def streamed_fact(spark: SparkSession, wh: W.Warehouse) -> DataFrame:
-    """The fact rows loaded by the stream (the batch sub-partition is dropped)."""
-    schema = T.StructType(schemas.FACT_MARKET_DATA.fields + [T.StructField("batch_id", T.LongType(), True)])
-    return spark.read.schema(schema).parquet(wh.fact_market_data).drop("batch_id")
+            .foreachBatch(lambda b, i: lake_to_fact_batch(spark, wh, b, i, checkpoint)).start())
 
 
 # ------------------------------------------------------ provider -> lake table
@@ -272,5 +264,5 @@ def daily_bar_counts_result(spark: SparkSession, out_root: str) -> DataFrame:
                     F.coalesce("late", F.lit(0)).cast("bigint").alias("late"))
 
 
-__all__ = ["stream_lake_to_fact", "streamed_fact", "stream_provider_to_lake", "read_keyed_bars",
+__all__ = ["stream_lake_to_fact", "stream_provider_to_lake", "read_keyed_bars",
            "stream_latest_bar", "stream_daily_bar_counts", "daily_bar_counts_result", "run_to_completion"]
