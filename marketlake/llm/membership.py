@@ -20,10 +20,10 @@ def possible_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     )
     table = np.zeros(BITS // 64, np.int64)
     table[[r["word"] for r in words]] = [r["bits"] for r in words]
-    held = np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
 
     def possible(slots: pa.Array) -> pa.Array:
-        return pa.array(held[slots.to_numpy(zero_copy_only=False)])
+        slot = slots.to_numpy(zero_copy_only=False).astype(np.int64)
+        return pa.array((table[slot >> 6] >> (slot & 63) & 1).astype(bool))
 
     # Only the slots go to the Python workers; the rows stay where they are.
     return rows.where(F.arrow_udf(possible, "boolean")(slot))
