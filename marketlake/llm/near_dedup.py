@@ -16,7 +16,7 @@ Equal word sequences are one text throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.corpus import read_corpus, written
-from marketlake.llm.membership import possible_matches
+from marketlake.llm.membership import membership
 from marketlake.llm.words import mixed, span_hashes, text_slices, windows, word_spans
 
 #: Words of a shingle, and the least Jaccard similarity of near-duplicates.
@@ -100,16 +100,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_slices(batch.column(1), fold=True):
-            grams, owner, _ = _shingles(texts)
-            grams, owner = _distinct(grams, owner)
-            bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-            yield pa.record_batch({
-                "print": batch.column(0).slice(texts.first, len(texts)),
-                "grams": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64))),
-            })
+def _shingle_sets(possible: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function for rows (slot, text): the distinct shingles of the texts whose slot is possible."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(1).filter(pa.array(possible(batch.column(0)))), fold=True):
+                grams, owner, whole = _shingles(texts)
+                grams, owner = _distinct(grams, owner)
+                bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+                yield pa.record_batch({
+                    "print": whole.view(np.int64),
+                    "grams": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64))),
+                })
+
+    return sets
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -208,8 +212,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     central = F.col("reach") + F.pmod(F.xxhash64("print"), F.lit(1 << 20)) / (1 << 21)
     members = shared.join(reach, "print").select("band", "value", "print", central.alias("central"), F.xxhash64("band", "print").alias("draw"))
     wanted = written(shared.select("id", "print").distinct(), "compared")
-    texts = possible_matches(rows, "id", wanted).join(wanted, "id").select("print", "text")
-    sets = written(texts.mapInArrow(_shingle_sets, "print long, grams array<long>").dropDuplicates(["print"]), "shingle-sets")
+    # Texts are chosen and cut by one worker: a filter of its own would keep a second one alive in every task.
+    slot, possible = membership(wanted, "id")
+    sets = rows.select(slot, "text").mapInArrow(_shingle_sets(possible), "print long, grams array<long>")
+    sets = written(sets.dropDuplicates(["print"]), "shingle-sets")
 
     def linked_classes(links: DataFrame) -> DataFrame:
         return written(components(links).select(F.col("node").alias("print"), F.col("root").alias("class")), "classes")
