@@ -20,9 +20,9 @@ from marketlake.llm.corpus import held_out, kept_columns, read_corpus, whole_tex
 from marketlake.llm.lanes import lock_step
 from marketlake.llm.words import text_slices
 
-#: Labelled documents drawn per language, characters taken of each, and bytes of the joined sample.
-SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_BYTES = 64, 2000, 24_000
-#: Bytes that are parsed in one go; a parse begins anew at each cut.
+#: Labelled documents drawn per language, and bytes that they give together, in equal shares.
+SAMPLE_TEXTS, SAMPLE_BYTES = 64, 24_000
+#: Bytes of a text that are parsed in one go; a parse begins anew at each cut.
 CHUNK = 256
 #: Prediction for texts without a letter.
 UNDETERMINED = "und"
@@ -42,6 +42,7 @@ def _prepared(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         data[accents] += 0x20
     keep = np.ones(len(data), bool)
     keep[1:] = (data[1:] != 32) | (data[:-1] != 32)
+    keep[bounds[:-1][bounds[:-1] < len(data)]] = True  # the text before has no say
     return data[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
 
 
@@ -81,7 +82,7 @@ class PhraseParser:
         encoded = []
         for language in self.languages:
             raw = np.frombuffer(samples[language].encode(), np.uint8)
-            encoded.append(_prepared(raw, np.array([0, len(raw)]))[0][:SAMPLE_BYTES])
+            encoded.append(_prepared(raw, np.array([0, len(raw)]))[0])
         used = np.unique(np.concatenate(encoded)) if encoded else np.zeros(0, np.uint8)
         self.symbols = np.zeros(256, np.int32)
         self.symbols[used] = np.arange(1, len(used) + 1)  # 0: not in any sample
@@ -108,9 +109,11 @@ class PhraseParser:
         """Estimated bits per byte of each text (rows) under each language (columns)."""
         data, bounds = _prepared(data, bounds)
         symbols = self.symbols[data]
-        cuts = np.unique(np.concatenate([bounds, np.arange(0, len(symbols), CHUNK)]))
-        starts = cuts[:-1]
-        order, steps = lock_step(starts, np.diff(cuts))
+        # Cuts are counted from the start of each text, so that its score depends on nothing else.
+        pieces = -(-np.diff(bounds) // CHUNK)
+        first = np.concatenate([[0], np.cumsum(pieces)])
+        starts = np.repeat(bounds[:-1], pieces) + CHUNK * (np.arange(first[-1]) - np.repeat(first[:-1], pieces))
+        order, steps = lock_step(starts, np.minimum(np.repeat(bounds[1:], pieces) - starts, CHUNK))
         state = np.repeat(self.roots[:, None], len(starts), axis=1)
         phrases = np.ones((len(self.roots), len(starts)), np.int32)
         for at in steps:
@@ -120,7 +123,7 @@ class PhraseParser:
             state[:, :n] = moved & (_PHRASE - 1)
         by_chunk = np.zeros((len(self.roots), len(starts) + 1))
         by_chunk[:, 1:][:, order] = phrases
-        per_text = np.diff(np.cumsum(by_chunk, axis=1)[:, np.searchsorted(cuts, bounds)], axis=1)
+        per_text = np.diff(np.cumsum(by_chunk, axis=1)[:, first], axis=1)
         return (per_text * self.bits[:, None] / np.maximum(np.diff(bounds), 1)).T
 
 
@@ -150,18 +153,25 @@ def _predictor(parser: PhraseParser) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 
 def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
-    """At most ``SAMPLE_TEXTS`` beginnings of labelled texts per language, drawn by a hash of the id."""
+    """Passages of at most ``SAMPLE_TEXTS`` labelled texts per language, drawn by a hash of the id.
+
+    Every drawn text gives an equal share of ``SAMPLE_BYTES``, from a place in it that another hash chooses.
+    """
     draw = Window.partitionBy("lang").orderBy("draw", "id")
     keys = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     keys = keys.select(F.col(lang_col).alias("lang"), F.xxhash64(F.col(id_col)).alias("draw"), F.col(id_col).alias("id"))
-    drawn = keys.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= SAMPLE_TEXTS).select("id", "place")
+    drawn = keys.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= SAMPLE_TEXTS)
+    drawn = drawn.select("id", "place", F.floor(SAMPLE_BYTES / F.count(F.lit(1)).over(Window.partitionBy("lang"))).cast("int").alias("share"))
     # ``drawn`` has at most SAMPLE_TEXTS ids per language: the texts stay where they are.
+    text = F.col(text_col)
+    begin = F.pmod(F.xxhash64(F.lit("passage"), F.col("id")), F.greatest(F.length(text) - F.col("share"), F.lit(0)) + 1).cast("int")
     rows = (
-        labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.left(F.col(text_col), F.lit(SAMPLE_CHARS)).alias("text"))
-        .join(F.broadcast(drawn), "id").where("lang is not null and text is not null")
-        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("texts")).collect()
+        labelled.where(text.isNotNull() & F.col(lang_col).isNotNull()).withColumn("id", F.col(id_col)).join(F.broadcast(drawn), "id")
+        .select(F.col(lang_col).alias("lang"), "place", "share", F.substring(text, begin + 1, F.col("share")).alias("passage"))
+        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "passage", "share"))).alias("passages")).collect()
     )
-    return {r["lang"]: " ".join(x["text"] for x in r["texts"][:2 * SAMPLE_TEXTS]) for r in rows}
+    # A character may take several bytes: shares are equal in bytes.
+    return {r["lang"]: " ".join(x["passage"].encode()[:x["share"]].decode(errors="ignore") for x in r["passages"][:2 * SAMPLE_TEXTS]) for r in rows}
 
 
 def predict_language(docs: DataFrame, samples: dict[str, str], text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

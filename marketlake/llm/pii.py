@@ -3,8 +3,8 @@
 Strict patterns with checks (part ranges, check digits, digit counts) give the base spans.  Looser
 generators propose further candidates, such as numbers without their prefix or addresses with the dot
 or the at-sign written out.  Gradient-boosted trees over format and context learn from the candidates
-that the strict patterns confirm, and a threshold on the trees' probability, calibrated to a wanted
-precision, selects which of the others are added.
+that the strict patterns confirm, and a threshold on the trees' probability, calibrated per kind to a
+wanted precision, selects which of the others are added.
 
 Everything runs as DataFrame expressions.  Features are small counts, so all candidates of a corpus
 fall into a bounded number of cells; the trees are fitted to the weighted cells of the whole corpus.
@@ -39,13 +39,15 @@ LOOSE = {
     "phone": r"(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
 #: What a text must hold for a kind to be searched at all.
-_NEEDS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9][\])]?\.", "card": r"[0-9][\x20.-]?[0-9]", "phone": r"[0-9)][\x20.-][0-9(]|\+[0-9]"}
+_NEEDS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9][\[(]?\.", "card": r"[0-9][\x20.-]?[0-9]", "phone": r"[0-9)][\x20.-][0-9(]|\+[0-9]"}
 #: Words that announce personal data, looked for shortly before a candidate.
 _ANNOUNCED = r"(?i)(?:mail|contact|phone|tel|call|mobile|fax|card|visa|account|host|server|address)[^\p{L}]*$"
 _CONTEXT = 24
 FEATURES = ("kind", "digits", "groups", "length", "announced", "attached")
-#: Least share of confirmed candidates among those at or above the threshold.
+#: Least share of confirmed candidates among those of a kind at or above its threshold.
 PRECISION = 0.95
+#: Matches that are placed by one fold; a fold copies what it has found at every step.
+_RUN = 128
 
 
 def _digits(text: Column) -> Column:
@@ -77,7 +79,8 @@ def _confirmed(kind: str, match: Column) -> Column:
 def _found(kind: str, patterns: dict[str, str], describe: Callable[[Column, Column], dict[str, Column]], accept: Callable[[Column], Column]) -> Column:
     """All accepted matches as structs of start, end (code points, exclusive) and what ``describe`` gives.
 
-    The text between the matches tells where each begins: one fold adds up the lengths.
+    The text between the matches tells where each begins: folds over short runs of matches add up the
+    lengths, so that the time grows with the number of matches and not with its square.
     """
     text, pattern = F.col("text"), patterns[kind]
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
@@ -93,7 +96,23 @@ def _found(kind: str, patterns: dict[str, str], describe: Callable[[Column, Colu
         kept = F.when(piece["match"].isNotNull() & accept(piece["match"]), F.concat(state["spans"], F.array(span(start, piece)))).otherwise(state["spans"])
         return F.struct((start + F.coalesce(F.length(piece["match"]), F.lit(0))).alias("at"), kept.alias("spans"))
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda state: state["spans"])
+    def width(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
+
+    def placed(found: Column) -> Column:
+        """All spans of one text, from its pieces."""
+        runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / _RUN).cast("int")), lambda k: F.slice(found, k * _RUN + 1, _RUN))
+        begins = F.array(F.struct(F.lit(0).alias("at"), F.slice(found, 1, 0).alias("run")))
+        begins = F.aggregate(
+            runs, F.struct(F.lit(0).alias("at"), F.slice(begins, 1, 0).alias("runs")),
+            lambda state, run: F.struct(F.aggregate(run, state["at"], lambda at, piece: at + width(piece)).alias("at"),
+                                        F.concat(state["runs"], F.array(F.struct(state["at"].alias("at"), run.alias("run")))).alias("runs")),
+            lambda state: state["runs"])
+        return F.flatten(F.transform(begins, lambda r: F.aggregate(
+            r["run"], F.struct(r["at"].alias("at"), empty.alias("spans")), add, lambda state: state["spans"])))
+
+    # The array of one lets the pieces be computed once.
+    found = F.flatten(F.transform(F.array(pieces), placed))
     return F.when(text.rlike(_NEEDS[kind]) & text.rlike(pattern), found).otherwise(empty)
 
 
@@ -117,7 +136,14 @@ def _candidates(kind: str) -> Column:
 
 
 def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+    """Whether ``span`` overlaps one of ``others``, which are in order and don't overlap each other.
+
+    Few are tried one by one; among many, halving steps find the first that ends after ``span`` begins.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in range(29, -1, -1)])
+    before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(others, n + step - 1)["end"] <= span["start"], n + step).otherwise(n))
+    tried = F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+    return F.when(F.size(others) <= 32, tried).otherwise(F.coalesce(F.get(others, before)["start"] < span["end"], F.lit(False)))
 
 
 def _cell(span: Column) -> Column:
@@ -135,27 +161,41 @@ def learn_cells(docs: DataFrame, text_col: str = "text", precision: float = PREC
     A candidate is confirmed if a base span of its kind overlaps it.
     """
     spans = _with_spans(docs.select(F.col(text_col).alias("text")), "text")
-    base = F.element_at(F.array(*[F.col(f"_{k}") for k in KINDS]), F.col("span.kind") + 1)
-    rows = spans.where(F.size("_loose") > 0).select(F.explode("_loose").alias("span"), *[f"_{k}" for k in KINDS])
-    cells = rows.select("span.*", _overlaps(F.col("span"), base).cast("double").alias("label"))
+
+    def labelled(span: Column) -> Column:
+        confirmed = F.lit(False)
+        for i, kind in enumerate(KINDS):
+            confirmed = F.when(span["kind"] == i, _overlaps(span, F.col(f"_{kind}"))).otherwise(confirmed)
+        return F.struct(*[span[f].alias(f) for f in FEATURES], confirmed.cast("double").alias("label"))
+
+    cells = spans.where(F.size("_loose") > 0).select(F.explode(F.transform("_loose", labelled)).alias("span")).select("span.*")
     cells = written(cells.groupBy(*FEATURES, "label").agg(F.count(F.lit(1)).cast("double").alias("weight")).coalesce(1), "pii-cells")
     if cells.isEmpty():
         return []
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)
     trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=12, maxDepth=4, stepSize=0.3, minInstancesPerNode=1, seed=7).fit(vectors)
-    scored = trees.transform(vectors).select(_cell(F.struct(*FEATURES)).alias("cell"), vector_to_array("probability")[1].alias("p"), "label", "weight").collect()
-    # The lowest threshold at which the wanted share of candidates is confirmed.
-    threshold, right, total = None, 0.0, 0.0
+    scored = trees.transform(vectors).select("kind", _cell(F.struct(*FEATURES)).alias("cell"), vector_to_array("probability")[1].alias("p"), "label", "weight").collect()
+    chosen: set[str] = set()
+    for kind in range(len(KINDS)):
+        of_kind = [(round(r["p"], 9), r["weight"], r["label"], r["cell"]) for r in scored if r["kind"] == kind]
+        threshold = _threshold([row[:3] for row in of_kind], precision)
+        chosen |= {cell for p, _, _, cell in of_kind if p >= threshold}
+    return sorted(chosen)
+
+
+def _threshold(scored: list[tuple[float, float, float]], precision: float) -> float:
+    """The lowest score at or above which the wanted share of (score, weight, label) is confirmed."""
+    threshold, right, total = float("inf"), 0.0, 0.0
     by_score: dict[float, list[float]] = {}
-    for row in scored:
-        sums = by_score.setdefault(round(row["p"], 9), [0.0, 0.0])
-        sums[0] += row["weight"] * row["label"]
-        sums[1] += row["weight"]
+    for p, weight, label in scored:
+        sums = by_score.setdefault(p, [0.0, 0.0])
+        sums[0] += weight * label
+        sums[1] += weight
     for p in sorted(by_score, reverse=True):
         right, total = right + by_score[p][0], total + by_score[p][1]
         if right >= precision * total:
             threshold = p
-    return sorted({r["cell"] for r in scored if threshold is not None and round(r["p"], 9) >= threshold})
+    return threshold
 
 
 def find_personal_data(docs: DataFrame, cells: list[str], text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -173,7 +213,14 @@ def find_personal_data(docs: DataFrame, cells: list[str], text_col: str = "text"
     names = F.array(*map(F.lit, KINDS))
     accepted = F.array(*map(F.lit, cells)) if cells else F.array().cast("array<string>")
     found = found.withColumn("_all", base)
-    added = F.filter("_loose", lambda s: F.array_contains(accepted, _cell(s)) & ~_overlaps(s, F.col("_all")))
+
+    def is_added(span: Column) -> Column:
+        chosen = F.array_contains(accepted, _cell(span))
+        for kind in KINDS:
+            chosen = chosen & ~_overlaps(span, F.col(f"_{kind}"))
+        return chosen
+
+    added = F.filter("_loose", is_added)
     added = F.transform(added, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
 
     def listed(spans: Column) -> Column:

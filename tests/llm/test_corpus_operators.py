@@ -155,6 +155,47 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in odd} == {"und"}
 
 
+def test_language_scores_depend_on_the_text_alone(spark):
+    """Phrases counted by plain search, piece by piece, whatever texts stand beside a text."""
+    rng = random.Random(12)
+    samples = {"aa": sentence(rng, 300, WORDS[:90]), "bb": sentence(rng, 300, WORDS[60:200])}
+    texts = [" " + sentence(rng, rng.randrange(1, 300), [w.replace("w", "q") + "x" for w in WORDS[:50]] + ["é", "mo ti"]) + " " for _ in range(60)]
+    samples = {k: v + " mo ti q x é qx" for k, v in samples.items()}
+
+    def phrases(text, sample):
+        count = 0
+        for cut in range(0, len(text), language_id.CHUNK):
+            piece, at = text[cut:cut + language_id.CHUNK], 0
+            while at < len(piece):
+                size = 1
+                while at + size < len(piece) and piece[at:at + size + 1] in sample:
+                    size += 1
+                at, count = at + size, count + 1
+        return count
+
+    def plain(text):
+        return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+
+    expected = {}
+    for i, text in enumerate(texts):
+        text = plain(text)
+        bits = [phrases(text, plain(s)) * math.log2(len(plain(s)) + 2) / len(text) for _, s in sorted(samples.items())]
+        expected[i] = 1 / sum(2 ** (-8 * (b - min(bits))) for b in bits)
+    docs = texts_frame(spark, texts)
+    for parts in (1, 7):
+        found = {r["doc_id"]: r["score"] for r in language_id.predict_language(docs.repartition(parts), samples).collect()}
+        assert found == pytest.approx(expected)
+
+
+def test_language_samples_take_equal_shares_of_whole_texts(spark):
+    header = "header " * 1000
+    docs = texts_frame(spark, [header + f"{chr(97 + i)}" * 200_000 for i in range(20)], lang=["aa"] * 20)
+    sample = language_id.language_samples(docs)["aa"]
+    share = language_id.SAMPLE_BYTES // 20
+    assert len(sample) == 20 * share + 19
+    assert sum(f"{chr(97 + i)}" * 100 in sample for i in range(20)) > 15
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(4)
     good = [rng.random() < 0.8 for _ in range(300)]
@@ -178,6 +219,24 @@ def test_personal_data_equals_plain_search(spark):
     assert {r["doc_id"]: r["spans"] for r in pii.find_personal_data(texts_frame(spark, many), cells).collect()}[30] == "phone:5:19"
 
 
+def test_long_lists_of_addresses(spark):
+    """Tens of thousands of made-up addresses in one text, all found at their places."""
+    text = "é " + " ".join(f"a{i}@b.c" for i in range(64_000)) + " +1 (706) 555-3138 x [at] y.z"
+    docs = texts_frame(spark, [text, "host 10[.]20[.]30[.]40", *["host 10.20.30.40"] * 30])
+    cells = pii.learn_cells(docs)
+    rows = {r["doc_id"]: r for r in pii.find_personal_data(docs, cells).collect()}
+    expected = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"a\d+@b\.c", text)]
+    spans = rows[0]["spans"].split(",")
+    assert spans[:64_000] == expected and spans[64_000].startswith("phone:") and rows[0]["n_email"] == 64_000
+    assert rows[2]["spans"] == "ip:5:16"
+    assert rows[1]["n_ip"] == 0
+
+
+def test_thresholds_are_set_for_each_kind():
+    assert pii._threshold([(0.9, 9, 1), (0.5, 1, 0), (0.2, 90, 0)], 0.9) == 0.5
+    assert pii._threshold([(0.9, 1, 0)], 0.9) == float("inf")
+
+
 def test_language_model_counts_and_probabilities(spark):
     rng = random.Random(6)
     texts = [sentence(rng, 30, WORDS[:20]) for _ in range(60)] + [None, "", "unseen words"]
