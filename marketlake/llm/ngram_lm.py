@@ -1,17 +1,20 @@
-"""Language-model scores: an interpolated modified Kneser-Ney bigram model, trained and applied in Spark.
+"""Language-model scores: an interpolated modified Kneser-Ney n-gram model, trained and applied in Spark.
 
 The corpus is encoded once into blocks of a few million tokens, each with its sorted word hashes and its
-texts as word numbers.  Blocks send their distinct bigrams, cut by hash into shards; a shard holds the
-model's part of them as sorted hash arrays with counts, and answers every block with the counts of its
-bigrams.  Words go the same way, with the counts that smoothing needs.  A block's part of the model is
-then memory-mapped by the worker that scores its texts, so no task needs the model as a whole.
-
-Counts come from training texts only.  The first word of a text follows the end token of the text before.
+texts as word numbers.  The model has one level per length of n-grams, from the longest to single words.
+On each level the blocks send their distinct n-grams, cut by hash into shards.  A shard holds its part of
+the level as sorted hash arrays with counts, answers every block, and tells the level below what its
+n-grams say about their first and last words: how often and how variedly something follows, and by how
+many different words they are preceded.  A block's part of the model is then memory-mapped by the worker
+that scores its texts, so no task needs the model as a whole.
+
+Counts come from training texts only.  The words before the first word of a text are end tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from tempfile import TemporaryFile
 
 import numpy as np
@@ -23,13 +26,15 @@ from pyspark.sql import functions as F
 from marketlake.llm.corpus import held_out, read_corpus, written
 from marketlake.llm.words import mixed, span_hashes, text_slices, word_spans
 
+#: Words of the longest n-grams.
+ORDER = 3
 #: Tokens of a block; it bounds what a task holds.
 BLOCK_TOKENS = 3_000_000
 #: The end token's hash; word hashes have 48 bits.
 END = 1 << 48
 _KEY_BITS = np.uint64(16)
 
-_MESSAGE = "target long, part long, a binary, b binary, c binary, d binary, e binary, totals array<double>"
+_MESSAGE = "target long, part long, a binary, b binary, c binary, d binary, e binary, f binary, totals array<double>"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -49,12 +54,15 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
-def _message(target: int, part: int, arrays: list[np.ndarray] = (), totals: list[float] | None = None) -> dict:
-    fields = {k: _packed(x) for k, x in zip("abcde", arrays)}
-    return {"target": target, "part": part, **{k: fields.get(k) for k in "abcde"}, "totals": totals}
+def _message(target: int, part: int, rising: np.ndarray | None = None, arrays: list[np.ndarray] = (), totals: list[float] | None = None) -> dict:
+    """A row between blocks and shards: keys in rising order, stored as differences, and other arrays."""
+    fields = {k: _packed(x) for k, x in zip("bcdef", arrays)}
+    if rising is not None:
+        fields["a"] = _packed(np.diff(rising, prepend=0))
+    return {"target": target, "part": part, **{k: fields.get(k) for k in "abcdef"}, "totals": totals}
 
 
-_ARROW = pa.schema([("target", pa.int64()), ("part", pa.int64()), *((k, pa.binary()) for k in "abcde"), ("totals", pa.list_(pa.float64()))])
+_ARROW = pa.schema([("target", pa.int64()), ("part", pa.int64()), *((k, pa.binary()) for k in "abcdef"), ("totals", pa.list_(pa.float64()))])
 
 
 def _encoder(id_type: pa.DataType, block_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -87,27 +95,55 @@ def _encoder(id_type: pa.DataType, block_tokens: int) -> Callable[[Iterator[pa.R
     return encode
 
 
+@dataclass
+class Level:
+    """The distinct n-grams of a block: their hashes, the numbers of their parts without the last and without
+    the first word on the level below, and the n-gram that ends at each token."""
+
+    keys: np.ndarray
+    prefix: np.ndarray
+    suffix: np.ndarray
+    at: np.ndarray
+
+
+def _joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hash of n-grams from the hashes of their two parts."""
+    return (mixed(prefix.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + mixed(suffix.astype(np.uint64))) >> _KEY_BITS).astype(np.int64)
+
+
 class Block:
-    """A decoded block: its words, its tokens as word numbers, and its distinct bigrams cut into shards."""
-
-    def __init__(self, row: dict, shards: int):
-        self.words, self.tokens, self.sizes = (_unpacked(row[k]) for k in ("words", "tokens", "sizes"))
-        self.train = np.repeat(_unpacked(row["train"]).astype(bool), self.sizes)
-        before = np.empty_like(self.tokens)
-        before[1:] = self.tokens[:-1]
-        before[np.cumsum(self.sizes) - self.sizes] = np.searchsorted(self.words, END)
-        pairs, self.pair_of_token = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        self.left, self.right = np.divmod(pairs, len(self.words))
-        self.word_order, self.word_cuts = _dealt(self.words, shards)
-        # Bigrams of one frequent word spread over several shards by the word that follows.
-        spread = mixed(self.words[self.left].astype(np.uint64) * np.uint64(8) + (self.words[self.right] & 7).astype(np.uint64))
-        self.pair_order, self.pair_cuts = _dealt(spread.astype(np.int64), shards)
-
-
-def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the keys by shard, and where each shard begins in it."""
+    """A decoded block with its n-grams of up to ``order`` words."""
+
+    def __init__(self, row: dict, order: int):
+        words, tokens, self.sizes = (_unpacked(row[k]) for k in ("words", "tokens", "sizes"))
+        # One end token stands before each text; what precedes it is taken to be end tokens too.
+        pads = np.cumsum(self.sizes) - self.sizes + np.arange(len(self.sizes))
+        self.real = np.ones(len(tokens) + len(pads), bool)
+        self.real[pads] = False
+        at = np.full(len(self.real), np.searchsorted(words, END))
+        at[self.real] = tokens
+        self.train = np.zeros(len(at), bool)
+        self.train[self.real] = np.repeat(_unpacked(row["train"]).astype(bool), self.sizes)
+        nothing = np.zeros(0, np.int64)
+        self.levels = [Level(words, nothing, nothing, at)]
+        for _ in range(1, order):
+            lower = self.levels[-1]
+            before = np.empty_like(lower.at)
+            before[1:] = lower.at[:-1]
+            before[pads] = lower.at[pads]
+            grams, at = np.unique(before * len(lower.keys) + lower.at, return_inverse=True)
+            prefix, suffix = np.divmod(grams, len(lower.keys))
+            self.levels.append(Level(_joined(lower.keys[prefix], lower.keys[suffix]), prefix, suffix, at))
+
+    def sent(self, n: int) -> np.ndarray:
+        """The hashes that are sent first for the n-grams of ``n`` words: of the words, or of the parts before the last."""
+        return self.levels[0].keys if n == 1 else self.levels[n - 2].keys[self.levels[n - 1].prefix]
+
+
+def _dealt(keys: np.ndarray, shards: int, by: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the keys by shard and then by ``by`` (the keys), and where each shard begins in it."""
     shard = (mixed(keys.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
+    order = np.lexsort((keys if by is None else by, shard))
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
@@ -117,27 +153,19 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(k, 1).to_pylist()[0]
 
 
-def _ask_pairs(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            block = Block(row, shards)
-            counts = np.bincount(block.pair_of_token, weights=block.train, minlength=len(block.left)).astype(np.int64)
-            for shard in range(shards):
-                part = block.pair_order[block.pair_cuts[shard]:block.pair_cuts[shard + 1]]
-                arrays = [block.words[block.left[part]], block.words[block.right[part]], counts[part]]
-                yield pa.RecordBatch.from_pylist([_message(shard, row["block"], arrays)], _ARROW)
-    return ask
-
-
-def _ask_words(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _ask(n: int, top: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every block's distinct n-grams of ``n`` words, with their counts on the highest and the lowest level."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, tokens, sizes = (_unpacked(row[k]) for k in ("words", "tokens", "sizes"))
-            counts = np.bincount(tokens, weights=np.repeat(_unpacked(row["train"]), sizes), minlength=len(words)).astype(np.int64)
-            order, cuts = _dealt(words, shards)
+            block = Block(row, n)
+            level, first = block.levels[-1], block.sent(n)
+            counts = np.bincount(level.at[block.train], minlength=len(level.keys)) if n in (1, top) else np.zeros(len(level.keys), np.int64)
+            last = block.levels[n - 2].keys[level.suffix] if n > 1 else np.zeros(len(first), np.int64)
+            order, cuts = _dealt(level.keys, shards, first)
             for shard in range(shards):
                 part = order[cuts[shard]:cuts[shard + 1]]
-                yield pa.RecordBatch.from_pylist([_message(shard, row["block"], [words[part], counts[part]])], _ARROW)
+                if len(part):
+                    yield pa.RecordBatch.from_pylist([_message(shard, row["block"], first[part], [last[part], counts[part]])], _ARROW)
     return ask
 
 
@@ -145,51 +173,48 @@ def _count_of_counts(counts: np.ndarray) -> list[float]:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].astype(float).tolist()
 
 
-def _answer_pairs(shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """One shard of the model: total counts for the blocks, and what its bigrams say about their words."""
+def _answer(n: int, top: int, shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """One shard of a level: what the blocks need to know of their n-grams, and news for the level below.
+
+    An n-gram's value is its count on the highest level, and below the number of words that precede it.
+    """
     def answer(key: tuple, table: pa.Table) -> pa.Table:
-        shard, blocks = key[0].as_py(), table["part"].to_pylist()
-        left, right, counts = ([_unpacked(x) for x in table[k].to_pylist()] for k in "abc")
-        sizes = list(map(len, left))
-        left, right, counts = map(np.concatenate, (left, right, counts))
-        hashes = mixed(left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + mixed(right.astype(np.uint64)))
-        _, at, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        totals = np.bincount(inverse, weights=counts).astype(np.int64)
-        out = [_message(block, shard, [x]) for block, x in zip(blocks, np.split(totals[inverse], np.cumsum(sizes)[:-1]))]
-        known = totals > 0
-        left, right, totals = left[at[known]], right[at[known]], totals[known]
-        words, place = np.unique(np.concatenate([left, right]), return_inverse=True)
-        follows = [np.bincount(place[:len(left)][sel], minlength=len(words)) for sel in (totals == 1, totals == 2, totals > 2)]
-        preceded = np.bincount(place[len(left):], minlength=len(words))
-        order, cuts = _dealt(words, shards)
-        for target in range(shards):
-            part = order[cuts[target]:cuts[target + 1]]
-            # Below zero: not for a block but for a shard of words.
-            out.append(_message(-1 - target, -1, [words[part], *(f[part] for f in follows), preceded[part]]))
-        out.append(_message(-1, -2, totals=_count_of_counts(totals)))
+        rows = table.to_pylist()
+        asked, news = [r for r in rows if r["part"] >= 0], [r for r in rows if r["part"] < 0]
+        first = [np.cumsum(_unpacked(r["a"])) for r in asked]
+        sizes = np.cumsum([len(x) for x in first])
+        first, last, counts = np.concatenate(first), *(np.concatenate([_unpacked(r[k]) for r in asked]) for k in "bc")
+        grams = first if n == 1 else _joined(first, last)
+        # Whatever the level above tells of was also asked for by a block.
+        grams, at, place = np.unique(grams, return_index=True, return_inverse=True)
+        count = np.bincount(place, weights=counts).astype(np.int64)
+        told = np.zeros((5, len(grams)), np.int64)  # followed: in all, by how many once, twice, more often; preceded
+        for r in news:
+            told[:, np.searchsorted(grams, np.cumsum(_unpacked(r["a"])))] += np.array([_unpacked(r[k]) for k in "bcdef"])
+        value = count if n == top else told[4]
+        answers = [value, *told[:4], *([count] if n == 1 else [])] if n < top else [value]
+        out = []
+        for r, mine in zip(asked, np.split(place, sizes[:-1])):
+            row = _message(r["part"], key[0].as_py())
+            out.append({**row, **{k: _packed(x[mine]) for k, x in zip("abcdef", answers)}})
+        out.append(_message(-1, -2, totals=[*_count_of_counts(value), float((value > 0).sum()), float(value.sum()), float(count.sum())]))
+        if n > 1:
+            known = value > 0
+            ends, values = np.concatenate([first[at[known]], last[at[known]]]), value[known]
+            parts, place = np.unique(ends, return_inverse=True)
+            before, after = np.split(place, 2)
+            follows = [np.bincount(before, weights=values, minlength=len(parts)).astype(np.int64)]
+            follows += [np.bincount(before[chosen], minlength=len(parts)) for chosen in (values == 1, values == 2, values > 2)]
+            follows.append(np.bincount(after, minlength=len(parts)))
+            order, cuts = _dealt(parts, shards)
+            for target in range(shards):
+                part = order[cuts[target]:cuts[target + 1]]
+                if len(part):  # below zero: not for a block but for a shard of the next level
+                    out.append(_message(-1 - target, -1, parts[part], [f[part] for f in follows]))
         return pa.Table.from_pylist(out, _ARROW)
     return answer
 
 
-def _answer_words(key: tuple, table: pa.Table) -> pa.Table:
-    """One shard of the vocabulary: counts and smoothing counts of every word, for the blocks that asked."""
-    shard, blocks = key[0].as_py(), table["part"].to_pylist()
-    words = [_unpacked(x) for x in table["a"].to_pylist()]
-    sizes = np.cumsum(list(map(len, words)))
-    vocabulary, inverse = np.unique(np.concatenate(words), return_inverse=True)
-    places = np.split(inverse, sizes[:-1])
-    sums = np.zeros((5, len(vocabulary)), np.int64)
-    for block, place, row in zip(blocks, places, table.select(list("bcde")).to_pylist()):
-        if block >= 0:
-            sums[0, place] += _unpacked(row["b"])
-        else:
-            for k, field in enumerate("bcde"):
-                sums[k + 1, place] += _unpacked(row[field])
-    out = [_message(block, -1 - shard, [s[place] for s in sums]) for block, place in zip(blocks, places) if block >= 0]
-    out.append(_message(-1, -2, totals=[float((sums[0] > 0).sum()), float(sums[0].sum()), float(sums[4].sum()), *_count_of_counts(sums[4])]))
-    return pa.Table.from_pylist(out, _ARROW)
-
-
 def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
     """What modified Kneser-Ney takes off a count of 0, 1, 2 and more, from how many have counts 1 to 4."""
     y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
@@ -205,51 +230,55 @@ def _mapped(values: np.ndarray) -> np.ndarray:
         return np.memmap(file, values.dtype, "r", shape=values.shape) if values.size else values
 
 
-def _scorer(shards: int, pair_counts: list[float], vocabulary: float, tokens: float, bigrams: float, word_counts: list[float]):
-    of_pairs, of_words = discounts(*pair_counts), discounts(*word_counts)
+def _scorer(shards: int, totals: list[list[float]]):
+    """``totals`` holds for each level, words first: n-grams with values 1 to 4, n-grams, sum of values, tokens."""
+    taken = [discounts(*t[:4]) for t in totals]
+    once, twice, *_, vocabulary, weight, tokens = totals[0]
 
     def score(key: tuple, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         row = blocks.to_pylist()[0]
-        block = Block(row, shards)
-        pair_total, sums = np.zeros(len(block.left)), np.zeros((5, len(block.words)))
-        for a in answers.to_pylist():
-            if a["part"] >= 0:
-                pair_total[block.pair_order[block.pair_cuts[a["part"]]:block.pair_cuts[a["part"] + 1]]] = _unpacked(a["a"])
+        block, rows = Block(row, len(totals)), answers.to_pylist()
+        chance = context = None
+        for n, level in enumerate(block.levels, 1):
+            order, cuts = _dealt(level.keys, shards, block.sent(n))
+            told = np.zeros((6, len(level.keys)))
+            for r in rows:
+                if r["level"] == n:
+                    part = order[cuts[r["part"]]:cuts[r["part"] + 1]]
+                    for k, field in enumerate("abcdef"):
+                        if r[field] is not None:
+                            told[k, part] = _unpacked(r[field])
+            value = told[0]
+            kept = value - taken[n - 1][np.minimum(value, 3).astype(int)]
+            if n == 1:
+                # What is taken off the words goes to all of them, and to unknown ones, alike.
+                freed = taken[0][1] * once + taken[0][2] * twice + taken[0][3] * max(vocabulary - once - twice, 0)
+                chance = kept / max(weight, 1) + max(freed / max(weight, 1), 1e-9) / (vocabulary + 1)
+                count = value if len(totals) == 1 else told[5]
             else:
-                shard = -1 - a["part"]
-                part = block.word_order[block.word_cuts[shard]:block.word_cuts[shard + 1]]
-                for k, field in enumerate("abcde"):
-                    sums[k, part] = _unpacked(a[field])
-        count, once, twice, more, preceded = sums
-        # Lowest order: in how many contexts a word stands; what is taken off goes to all words alike.
-        spared = (of_words[np.minimum(preceded, 3).astype(int)])
-        freed = (of_words[1] * word_counts[0] + of_words[2] * word_counts[1] + of_words[3] * max(vocabulary - word_counts[0] - word_counts[1], 0)) / max(bigrams, 1)
-        alone = (preceded - spared) / max(bigrams, 1) + max(freed, 1e-9) / (vocabulary + 1)
-        context = count[block.left]
-        kept = pair_total - of_pairs[np.minimum(pair_total, 3).astype(int)]
-        share = of_pairs[1] * once[block.left] + of_pairs[2] * twice[block.left] + of_pairs[3] * more[block.left]
-        seen = context > 0
-        chance = np.where(seen, (kept + share * alone[block.right]) / np.maximum(context, 1), alone[block.right])
+                followed, *varied = (x[level.prefix] for x in context)
+                share = sum(d * x for d, x in zip(taken[n - 1][1:], varied))
+                lower = chance[level.suffix]
+                chance = np.where(followed > 0, (kept + share * lower) / np.maximum(followed, 1), lower)
+            context = told[1:5]
         model = _mapped(np.log10(np.maximum(chance, 1e-300)))
         unigram = _mapped(np.log10((count + 0.1) / (tokens + 0.1 * (vocabulary + 1))))
-        ends = np.cumsum(block.sizes)
-
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values, ends - block.sizes)
-
-        known = per_text((count > 0)[block.tokens].astype(np.int64))
+        begins = np.cumsum(block.sizes) - block.sizes
+        words, grams = block.levels[0].at[block.real], block.levels[-1].at[block.real]
         return pa.table({
-            "id": pa.array(row["ids"], blocks.schema.field("ids").type.value_type), "n_tokens": block.sizes, "n_known": known,
-            "base_score": per_text(unigram[block.tokens]), "score": per_text(model[block.pair_of_token])})
+            "id": pa.array(row["ids"], blocks.schema.field("ids").type.value_type), "n_tokens": block.sizes,
+            "n_known": np.add.reduceat((count > 0)[words].astype(np.int64), begins),
+            "base_score": np.add.reduceat(unigram[words], begins), "score": np.add.reduceat(model[grams], begins)})
 
     return score
 
 
-def score_corpus(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def score_corpus(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text",
+                 block_tokens: int = BLOCK_TOKENS, order: int = ORDER) -> DataFrame:
     """Rows (doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     ``score`` is the log10 probability of the text under the model learned from rows whose ``train_col``
-    is true; ``base_score`` that under smoothed word counts.  A NULL text is empty: its end token is scored.
+    is true, with n-grams of up to ``order`` words; ``base_score`` that under smoothed word counts.  A NULL text is empty: its end token is scored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(train_col), F.lit(False)).alias("train"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -260,22 +289,21 @@ def score_corpus(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_c
     blocks = written(rows.mapInArrow(_encoder(id_type, block_tokens), encoded), "lm-blocks")
     shards = max(1, blocks.count())
 
-    asked = blocks.drop("ids").mapInArrow(_ask_pairs(shards), _MESSAGE)
-    pairs = written(asked.groupBy("target").applyInArrow(_answer_pairs(shards), _MESSAGE), "lm-bigrams")
-    about_words = pairs.where("part = -1").withColumn("target", -1 - F.col("target"))
-    asked = blocks.drop("ids").mapInArrow(_ask_words(shards), _MESSAGE).unionByName(about_words)
-    words = written(asked.groupBy("target").applyInArrow(_answer_words, _MESSAGE), "lm-words")
-
-    def totals(answers: DataFrame, n: int) -> list[float]:
-        sums = answers.where("part = -2").agg(*[F.sum(F.col("totals")[k]) for k in range(n)]).first()
-        return [float(x or 0) for x in sums]
-
-    pair_counts, (vocabulary, tokens, bigrams, *word_counts) = totals(pairs, 4), totals(words, 7)
-    answers = pairs.where("target >= 0").unionByName(words.where("target >= 0"))
+    totals: list[list[float]] = []
+    answers = news = None
+    for n in range(order, 0, -1):
+        asked = blocks.drop("ids").mapInArrow(_ask(n, order, shards), _MESSAGE)
+        if news is not None:
+            asked = asked.unionByName(news)
+        level = written(asked.groupBy("target").applyInArrow(_answer(n, order, shards), _MESSAGE), f"lm-level-{n}")
+        sums = level.where("part = -2").agg(*[F.sum(F.col("totals")[k]) for k in range(7)]).first()
+        totals.insert(0, [float(x or 0) for x in sums])
+        news = level.where("part = -1").withColumn("target", -1 - F.col("target"))
+        mine = level.where("target >= 0").drop("totals").withColumn("level", F.lit(n))
+        answers = mine if answers is None else answers.unionByName(mine)
     scored = blocks.groupBy("block").cogroup(answers.groupBy("target")).applyInArrow(
-        _scorer(shards, pair_counts, vocabulary, tokens, bigrams, word_counts),
-        f"id {kind}, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("id").alias("doc_id"), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+        _scorer(shards, totals), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("id").alias("doc_id"), "n_tokens", "n_known", F.lit(int(totals[0][6])).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -253,6 +253,32 @@ def test_language_model_counts_and_probabilities(spark):
     assert sum(r["score"] for r in rows.values()) > sum(r["base_score"] for r in rows.values())
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model_equals_plain_counting(spark, order):
+    """Scores from dictionaries of all n-grams, by the textbook formula."""
+    rng = random.Random(16)
+    texts = [" ".join(rng.choices(WORDS[:12], weights=range(1, 13), k=rng.randrange(25))) for _ in range(80)] + [None, "w1 unseen w2 w3"]
+    train = [i % 5 != 0 and i < 81 for i in range(len(texts))]
+    grams = [[tuple(([None] * (order - 1) + [*(t or "").split(), None])[k:k + order]) for k in range(len((t or "").split()) + 1)] for t in texts]
+    values = {order: Counter(g for gs, use in zip(grams, train) if use for g in gs)}
+    for n in range(order - 1, 0, -1):
+        values[n] = Counter(g[1:] for g in values[n + 1])
+    taken = {n: ngram_lm.discounts(*(sum(c == k for c in v.values()) for k in (1, 2, 3, 4))) for n, v in values.items()}
+
+    def chance(gram):
+        n = len(gram)
+        value = values[n][gram]
+        following = [c for g, c in values[n].items() if g[:-1] == gram[:-1]]
+        freed = sum(taken[n][min(c, 3)] for c in following)
+        lower = chance(gram[1:]) if n > 1 else 1 / (len(values[1]) + 1)
+        return (value - taken[n][min(value, 3)] + freed * lower) / sum(following) if following else lower
+
+    docs = texts_frame(spark, texts, train=[str(int(t)) for t in train]).selectExpr("doc_id", "text", "train = '1' as train")
+    found = {r["doc_id"]: r["score"] for r in ngram_lm.score_corpus(docs, "train", block_tokens=300, order=order).collect()}
+    assert found == pytest.approx({i: sum(math.log10(chance(g)) for g in gs) for i, gs in enumerate(grams)})
+    assert ngram_lm.score_corpus(docs.limit(0), "train", order=order).count() == 0
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate control strings.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", r"<\s>[\\ANS]"), (1, None, "tool[SAYS]", "x"), (2, 1, "assistant", None), (None, 0, None, "é😀")]
