@@ -2,11 +2,12 @@
 
 The corpus is encoded once into blocks of a few million tokens, each with its sorted word hashes and its
 texts as word numbers.  The model has one level per length of n-grams, from the longest to single words.
-On each level the blocks send their distinct n-grams, cut by hash into shards.  A shard holds its part of
-the level as sorted hash arrays with counts, answers every block, and tells the level below what its
-n-grams say about their first and last words: how often and how variedly something follows, and by how
-many different words they are preceded.  A block's part of the model is then memory-mapped by the worker
-that scores its texts, so no task needs the model as a whole.
+On each level the blocks send the hashes of their distinct n-grams, cut into shards.  A shard holds its
+part of the level as sorted hash arrays with counts, and answers every block.  It also appoints one block
+for each n-gram, which reports on the level below what the n-gram says about its first and last words: how
+often and how variedly something follows them, and by how many different words they are preceded.  A
+block's part of the model is then memory-mapped by the worker that scores its texts, so no task needs the
+model as a whole.
 
 Counts come from training texts only.  The words before the first word of a text are end tokens.
 """
@@ -29,12 +30,15 @@ from marketlake.llm.words import mixed, span_hashes, text_slices, word_spans
 #: Words of the longest n-grams.
 ORDER = 3
 #: Tokens of a block; it bounds what a task holds.
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 1_500_000
 #: The end token's hash; word hashes have 48 bits.
 END = 1 << 48
 _KEY_BITS = np.uint64(16)
+#: Bits of an n-gram's hash that tell it from others of its shard; a shard holds a few million.
+_SHARD_BITS = 40
+_FIELDS = "abcdefg"
 
-_MESSAGE = "target long, part long, a binary, b binary, c binary, d binary, e binary, f binary, totals array<double>"
+_MESSAGE = f"target long, part long, {', '.join(f'{k} binary' for k in _FIELDS)}, totals array<double>"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -54,15 +58,12 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
-def _message(target: int, part: int, rising: np.ndarray | None = None, arrays: list[np.ndarray] = (), totals: list[float] | None = None) -> dict:
-    """A row between blocks and shards: keys in rising order, stored as differences, and other arrays."""
-    fields = {k: _packed(x) for k, x in zip("bcdef", arrays)}
-    if rising is not None:
-        fields["a"] = _packed(np.diff(rising, prepend=0))
-    return {"target": target, "part": part, **{k: fields.get(k) for k in "abcdef"}, "totals": totals}
+def _message(target: int, part: int, arrays: list[np.ndarray] = (), totals: list[float] | None = None) -> dict:
+    fields = {k: _packed(x) for k, x in zip(_FIELDS, arrays)}
+    return {"target": target, "part": part, **{k: fields.get(k) for k in _FIELDS}, "totals": totals}
 
 
-_ARROW = pa.schema([("target", pa.int64()), ("part", pa.int64()), *((k, pa.binary()) for k in "abcdef"), ("totals", pa.list_(pa.float64()))])
+_ARROW = pa.schema([("target", pa.int64()), ("part", pa.int64()), *((k, pa.binary()) for k in _FIELDS), ("totals", pa.list_(pa.float64()))])
 
 
 def _encoder(id_type: pa.DataType, block_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -108,7 +109,7 @@ class Level:
 
 def _joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     """The hash of n-grams from the hashes of their two parts."""
-    return (mixed(prefix.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + mixed(suffix.astype(np.uint64))) >> _KEY_BITS).astype(np.int64)
+    return (mixed(prefix.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + mixed(suffix.astype(np.uint64))) >> np.uint64(1)).astype(np.int64)
 
 
 class Block:
@@ -135,16 +136,24 @@ class Block:
             prefix, suffix = np.divmod(grams, len(lower.keys))
             self.levels.append(Level(_joined(lower.keys[prefix], lower.keys[suffix]), prefix, suffix, at))
 
-    def sent(self, n: int) -> np.ndarray:
-        """The hashes that are sent first for the n-grams of ``n`` words: of the words, or of the parts before the last."""
-        return self.levels[0].keys if n == 1 else self.levels[n - 2].keys[self.levels[n - 1].prefix]
 
-
-def _dealt(keys: np.ndarray, shards: int, by: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the keys by shard and then by ``by`` (the keys), and where each shard begins in it."""
+def _dealt(n: int, keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes that stand for n-grams within a shard, their order by shard and hash, and where each shard begins in it."""
     shard = (mixed(keys.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-    order = np.lexsort((keys if by is None else by, shard))
-    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+    short = keys if n == 1 else keys & ((1 << _SHARD_BITS) - 1)
+    order = np.lexsort((short, shard))
+    return short, order, np.searchsorted(shard[order], np.arange(shards + 1))
+
+
+def _told(n: int, level: Level, answers: list[dict], shards: int, fields: str) -> np.ndarray:
+    """What the shards answered for a block's n-grams, one row per field."""
+    _, order, cuts = _dealt(n, level.keys, shards)
+    told = np.zeros((len(fields), len(level.keys)), np.int64)
+    for row in answers:
+        part = order[cuts[row["part"]]:cuts[row["part"] + 1]]
+        for k, field in enumerate(fields):
+            told[k, part] = _unpacked(row[field])
+    return told
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -153,19 +162,42 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(k, 1).to_pylist()[0]
 
 
-def _ask(n: int, top: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every block's distinct n-grams of ``n`` words, with their counts on the highest and the lowest level."""
+def _asked(n: int, row: dict, block: Block, about: list[np.ndarray], shards: int) -> Iterator[dict]:
+    """Messages with a block's distinct n-grams of ``n`` words, in rising order, and what it knows about them."""
+    short, order, cuts = _dealt(n, block.levels[n - 1].keys, shards)
+    for shard in range(shards):
+        part = order[cuts[shard]:cuts[shard + 1]]
+        if len(part):
+            yield _message(shard, row["block"], [np.diff(short[part], prepend=0), *(x[part] for x in about)])
+
+
+def _counts(block: Block, n: int) -> np.ndarray:
+    return np.bincount(block.levels[n - 1].at[block.train], minlength=len(block.levels[n - 1].keys))
+
+
+def _ask_highest(n: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = Block(row, n)
-            level, first = block.levels[-1], block.sent(n)
-            counts = np.bincount(level.at[block.train], minlength=len(level.keys)) if n in (1, top) else np.zeros(len(level.keys), np.int64)
-            last = block.levels[n - 2].keys[level.suffix] if n > 1 else np.zeros(len(first), np.int64)
-            order, cuts = _dealt(level.keys, shards, first)
-            for shard in range(shards):
-                part = order[cuts[shard]:cuts[shard + 1]]
-                if len(part):
-                    yield pa.RecordBatch.from_pylist([_message(shard, row["block"], first[part], [last[part], counts[part]])], _ARROW)
+            for message in _asked(n, row, block, [_counts(block, n)], shards):
+                yield pa.RecordBatch.from_pylist([message], _ARROW)
+    return ask
+
+
+def _ask_lower(n: int, shards: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """Ask for the n-grams of ``n`` words and report on them, given the answers of the level above."""
+    def ask(key: tuple, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        row = blocks.to_pylist()[0]
+        block = Block(row, n + 1)
+        above, size = block.levels[n], len(block.levels[n - 1].keys)
+        [value] = _told(n + 1, above, answers.to_pylist(), shards, "a")
+        mine = np.flatnonzero((value & 1 == 1) & (value > 1))
+        value, prefix, suffix = value[mine] >> 1, above.prefix[mine], above.suffix[mine]
+        about = [np.bincount(suffix, minlength=size), np.bincount(prefix, weights=value, minlength=size).astype(np.int64)]
+        about += [np.bincount(prefix[chosen], minlength=size) for chosen in (value == 1, value == 2, value > 2)]
+        if n == 1:
+            about.append(_counts(block, 1))
+        return pa.Table.from_pylist(list(_asked(n, row, block, about, shards)), _ARROW)
     return ask
 
 
@@ -173,46 +205,24 @@ def _count_of_counts(counts: np.ndarray) -> list[float]:
     return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].astype(float).tolist()
 
 
-def _answer(n: int, top: int, shards: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """One shard of a level: what the blocks need to know of their n-grams, and news for the level below.
+def _answer(key: tuple, table: pa.Table) -> pa.Table:
+    """One shard of a level: for every block the sums over all blocks of what they told about its n-grams.
 
-    An n-gram's value is its count on the highest level, and below the number of words that precede it.
+    The first sum is an n-gram's value: its count on the highest level, and below the number of words that
+    precede it.  It is doubled, plus one for the block that is to report on the n-gram.
     """
-    def answer(key: tuple, table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        asked, news = [r for r in rows if r["part"] >= 0], [r for r in rows if r["part"] < 0]
-        first = [np.cumsum(_unpacked(r["a"])) for r in asked]
-        sizes = np.cumsum([len(x) for x in first])
-        first, last, counts = np.concatenate(first), *(np.concatenate([_unpacked(r[k]) for r in asked]) for k in "bc")
-        grams = first if n == 1 else _joined(first, last)
-        # Whatever the level above tells of was also asked for by a block.
-        grams, at, place = np.unique(grams, return_index=True, return_inverse=True)
-        count = np.bincount(place, weights=counts).astype(np.int64)
-        told = np.zeros((5, len(grams)), np.int64)  # followed: in all, by how many once, twice, more often; preceded
-        for r in news:
-            told[:, np.searchsorted(grams, np.cumsum(_unpacked(r["a"])))] += np.array([_unpacked(r[k]) for k in "bcdef"])
-        value = count if n == top else told[4]
-        answers = [value, *told[:4], *([count] if n == 1 else [])] if n < top else [value]
-        out = []
-        for r, mine in zip(asked, np.split(place, sizes[:-1])):
-            row = _message(r["part"], key[0].as_py())
-            out.append({**row, **{k: _packed(x[mine]) for k, x in zip("abcdef", answers)}})
-        out.append(_message(-1, -2, totals=[*_count_of_counts(value), float((value > 0).sum()), float(value.sum()), float(count.sum())]))
-        if n > 1:
-            known = value > 0
-            ends, values = np.concatenate([first[at[known]], last[at[known]]]), value[known]
-            parts, place = np.unique(ends, return_inverse=True)
-            before, after = np.split(place, 2)
-            follows = [np.bincount(before, weights=values, minlength=len(parts)).astype(np.int64)]
-            follows += [np.bincount(before[chosen], minlength=len(parts)) for chosen in (values == 1, values == 2, values > 2)]
-            follows.append(np.bincount(after, minlength=len(parts)))
-            order, cuts = _dealt(parts, shards)
-            for target in range(shards):
-                part = order[cuts[target]:cuts[target + 1]]
-                if len(part):  # below zero: not for a block but for a shard of the next level
-                    out.append(_message(-1 - target, -1, parts[part], [f[part] for f in follows]))
-        return pa.Table.from_pylist(out, _ARROW)
-    return answer
+    blocks, fields = table["part"].to_pylist(), [k for k in _FIELDS if table[k].null_count == 0]
+    grams = [np.cumsum(_unpacked(x)) for x in table["a"].to_pylist()]
+    cuts = np.cumsum([len(x) for x in grams])[:-1]
+    grams, first, place = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+    sums = [np.bincount(place, weights=np.concatenate([_unpacked(x) for x in table[k].to_pylist()])).astype(np.int64) for k in fields[1:]]
+    reports = np.zeros(len(place), np.int64)
+    reports[first] = 1
+    out = [_message(block, key[0].as_py(), [2 * sums[0][mine] + report, *(x[mine] for x in sums[1:])])
+           for block, mine, report in zip(blocks, np.split(place, cuts), np.split(reports, cuts))]
+    value = sums[0]
+    out.append(_message(-1, -2, totals=[*_count_of_counts(value), float((value > 0).sum()), float(value.sum()), float(sums[-1].sum())]))
+    return pa.Table.from_pylist(out, _ARROW)
 
 
 def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
@@ -240,16 +250,10 @@ def _scorer(shards: int, totals: list[list[float]]):
         block, rows = Block(row, len(totals)), answers.to_pylist()
         chance = context = None
         for n, level in enumerate(block.levels, 1):
-            order, cuts = _dealt(level.keys, shards, block.sent(n))
-            told = np.zeros((6, len(level.keys)))
-            for r in rows:
-                if r["level"] == n:
-                    part = order[cuts[r["part"]]:cuts[r["part"] + 1]]
-                    for k, field in enumerate("abcdef"):
-                        if r[field] is not None:
-                            told[k, part] = _unpacked(r[field])
-            value = told[0]
-            kept = value - taken[n - 1][np.minimum(value, 3).astype(int)]
+            fields = "a" if n == len(totals) else "abcdef" if n == 1 else "abcde"
+            told = _told(n, level, [r for r in rows if r["level"] == n], shards, fields)
+            value = told[0] >> 1
+            kept = value - taken[n - 1][np.minimum(value, 3)]
             if n == 1:
                 # What is taken off the words goes to all of them, and to unknown ones, alike.
                 freed = taken[0][1] * once + taken[0][2] * twice + taken[0][3] * max(vocabulary - once - twice, 0)
@@ -290,15 +294,16 @@ def score_corpus(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_c
     shards = max(1, blocks.count())
 
     totals: list[list[float]] = []
-    answers = news = None
+    answers = level = None
     for n in range(order, 0, -1):
-        asked = blocks.drop("ids").mapInArrow(_ask(n, order, shards), _MESSAGE)
-        if news is not None:
-            asked = asked.unionByName(news)
-        level = written(asked.groupBy("target").applyInArrow(_answer(n, order, shards), _MESSAGE), f"lm-level-{n}")
+        if level is None:
+            asked = blocks.drop("ids").mapInArrow(_ask_highest(n, shards), _MESSAGE)
+        else:
+            above = level.where("target >= 0").select("target", "part", "a")
+            asked = blocks.drop("ids").groupBy("block").cogroup(above.groupBy("target")).applyInArrow(_ask_lower(n, shards), _MESSAGE)
+        level = written(asked.groupBy("target").applyInArrow(_answer, _MESSAGE), f"lm-level-{n}")
         sums = level.where("part = -2").agg(*[F.sum(F.col("totals")[k]) for k in range(7)]).first()
         totals.insert(0, [float(x or 0) for x in sums])
-        news = level.where("part = -1").withColumn("target", -1 - F.col("target"))
         mine = level.where("target >= 0").drop("totals").withColumn("level", F.lit(n))
         answers = mine if answers is None else answers.unionByName(mine)
     scored = blocks.groupBy("block").cogroup(answers.groupBy("target")).applyInArrow(
