@@ -1,10 +1,12 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Every source gets a target number of words.  Its documents are first allocated the certain whole
-copies that the target covers; what is left of the target is a sample without replacement: each
-document draws a number, documents are ranked by the odds of that number divided by the odds of
-their inclusion probability, and the first ones up to the wanted number of words are taken.  One
-further document closes what the last whole document leaves of the target.
+copies that the target covers; what is left of the target is a sample without replacement.  In it,
+longer documents have a higher chance, so that the repeated part of a source keeps more connected text;
+the chances of a source are scaled so that its expected words are those wanted.  Each document draws a
+number, documents are ranked by the odds of that number divided by the odds of their chance, and the
+first ones up to the wanted number of words are taken.  One further document closes what the last whole
+document leaves of the target.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from marketlake.llm.corpus import read_corpus, whole_text, written
 WEIGHTS = (5, 2, 1)
 #: Words of the mix as a share of all words, and the most that a source may be repeated.
 MIX_SHARE, MOST_COPIES = 1.5, 2
+#: A document's chance grows with its words to this power; 0 gives all documents of a source the same chance.
+LENGTH_POWER = 0.5
+#: Classes per doubling of the length; documents of a class have the same chance.
+LENGTH_CLASSES = 8
 #: Rank bins per source, by which the cut is found without sorting a source.
 BINS = 4096
 
@@ -65,14 +71,37 @@ def _with_source(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataF
     return rows.join(table.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), how).drop("_s")
 
 
-def _ranked(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add each document's rank within its source, and the bin of its draw.
+def _length_class() -> Column:
+    return F.when(F.col("words") > 0, F.floor(F.log2("words") * LENGTH_CLASSES))
 
-    The rank grows with the draw within a source, so bins of the draw are bins of the rank.
+
+def _preference(power: float) -> Column:
+    """What a document's chance is proportional to within its source, unless that passes 1."""
+    return F.pow(F.lit(2.0), _length_class() * F.lit(power / LENGTH_CLASSES))
+
+
+def _chance_scales(sizes: DataFrame, targets: DataFrame, power: float) -> DataFrame:
+    """Rows (source, scale): the chances min(1, scale * preference) make the expected words what is left of the target.
+
+    Length classes are few, so the windows hold some hundred rows per source.  They start with the most
+    preferred class: those before the first one whose chance stays within 1 are taken for certain.
+    """
+    classes = sizes.where("words > 0").groupBy("source", _preference(power).alias("preference")).agg(F.sum(F.col("words") * F.col("n")).alias("class_words"))
+    ordered = Window.partitionBy("source").orderBy(F.col("preference").desc())
+    certain = F.coalesce(F.sum("class_words").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("class_words") * F.col("preference")).over(ordered.rowsBetween(0, Window.unboundedFollowing))
+    scales = _with_source(classes, targets.select("source", "left")).withColumn("scale", (F.col("left") - certain) / rest)
+    return scales.where("scale * preference <= 1").groupBy("source").agg(F.max_by("scale", "preference").alias("scale"))
+
+
+def _ranked(rows: DataFrame, plan: DataFrame, power: float) -> DataFrame:
+    """Add each document's rank within its source, and its bin: ranks up to 1 fill the lower half of the bins.
+
+    A source's cut lies near rank 1, as a document's chance is that of a rank below 1.
     """
-    draw, chance = _draw("doc_id", "fingerprint"), F.col("chance")
-    ranks = F.when((chance > 1e-12) & (F.col("words") > 0), (draw / (1 - draw)) / (chance / (1 - chance)))
-    return _with_source(rows, targets).withColumn("rank", ranks).withColumn("bin", F.when(F.col("rank").isNotNull(), F.floor(draw * BINS)))
+    draw, chance = _draw("doc_id", "fingerprint"), F.least(F.lit(1.0), F.coalesce("scale", F.lit(1.0)) * _preference(power))
+    rank = F.when((F.col("left") > 0) & (chance > 1e-12), draw / (1 - draw) * (1 - chance) / chance)
+    return _with_source(rows, plan).withColumn("rank", rank).withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * BINS))
 
 
 def _sampled() -> Column:
@@ -81,13 +110,14 @@ def _sampled() -> Column:
     return F.coalesce(before | ((F.col("bin") == F.col("cut")) & (F.col("rank") <= F.col("cut_rank"))), F.lit(False))
 
 
-def _sample_plan(sizes: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:
+def _sample_plan(sizes: DataFrame, weights: tuple[int, ...], share: float, most: int, power: float) -> DataFrame:
     """One row per source that decides on all its documents: certain copies, the cut, the closing document."""
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = source_targets(sizes, weights, share, most).withColumn("certain", F.floor(ratio + 1e-12)).withColumn("chance", ratio - F.col("certain"))
+    targets = source_targets(sizes, weights, share, most).withColumn("certain", F.floor(ratio + 1e-12))
     targets = written(targets.withColumn("left", F.greatest(F.lit(0.0), F.col("target") - F.col("certain") * F.col("source_size"))), "mix-targets")
+    targets = written(_with_source(targets, _chance_scales(sizes, targets, power), "left"), "mix-chances")
 
-    ranked, all_words = _ranked(sizes, targets), F.col("words") * F.col("n")
+    ranked, all_words = _ranked(sizes, targets, power), F.col("words") * F.col("n")
     so_far = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = (
         ranked.where("bin is not null").groupBy("source", "left", "bin").agg(F.sum(all_words).alias("bin_words"))
@@ -106,16 +136,16 @@ def _sample_plan(sizes: DataFrame, weights: tuple[int, ...], share: float, most:
     gap = F.col("left") - F.col("reached")
     miss = F.abs(gap - all_words)
     closing = (
-        _ranked(sizes, plan).where(F.col("rank").isNotNull() & ~_sampled() & (miss < gap))
+        _ranked(sizes, plan, power).where(F.col("rank").isNotNull() & ~_sampled() & (miss < gap))
         .groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "doc_id", "fingerprint")).alias("closing"))
     )
     return written(_with_source(plan, closing, "left"), "mix-plan")
 
 
-def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+def _with_copies(rows: DataFrame, plan: DataFrame, power: float) -> DataFrame:
     closes = F.col("doc_id").eqNullSafe(F.col("closing.doc_id")) & (F.col("fingerprint") == F.col("closing.fingerprint"))
     taken = _sampled() | F.coalesce(closes, F.lit(False))
-    return _ranked(rows, plan).withColumn("copies", (F.col("certain") + taken.cast("int")).cast("int"))
+    return _ranked(rows, plan, power).withColumn("copies", (F.col("certain") + taken.cast("int")).cast("int"))
 
 
 def _sizes(docs: DataFrame, *columns: str) -> DataFrame:
@@ -124,7 +154,8 @@ def _sizes(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                      weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES) -> DataFrame:
+                      weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES,
+                      power: float = LENGTH_POWER) -> DataFrame:
     """How often each document enters the mix.
 
     One row per distinct (doc_id, fingerprint, source) with ``n`` (rows of ``docs`` like it), ``words``,
@@ -132,19 +163,20 @@ def sample_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words are allocated the certain copies only.  NULL is a source of its own and ranks last.
     """
     sizes = _sizes(docs, id_col, text_col, source_col)
-    picks = _with_copies(sizes, _sample_plan(sizes, weights, share, most))
+    picks = _with_copies(sizes, _sample_plan(sizes, weights, share, most, power), power)
     return picks.select("doc_id", "source", "fingerprint", "n", "words", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                    weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES) -> DataFrame:
+                    weights: tuple[int, ...] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_COPIES,
+                    power: float = LENGTH_POWER) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``sample_to_targets`` says.
 
     A row is decided by its own draw and its source's plan, so texts are not shuffled.
     """
-    plan = _sample_plan(_sizes(docs, id_col, text_col, source_col), weights, share, most)
+    plan = _sample_plan(_sizes(docs, id_col, text_col, source_col), weights, share, most, power)
     rows = _rows(docs, id_col, text_col, source_col, F.struct(*docs.columns).alias("row"))
-    picked = _with_copies(rows, plan).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    picked = _with_copies(rows, plan, power).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return picked.select("row.*")
 
 

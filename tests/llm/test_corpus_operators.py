@@ -34,6 +34,20 @@ def test_exact_copies(spark):
     assert exact_dedup.mark_copies(texts_frame(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bits", [10, 17])
+def test_filters_count_like_a_dictionary(spark, bits):
+    rng = random.Random(15)
+    values = [rng.randrange(-2 ** 63, 2 ** 63) for _ in range(3000)] + [0, -1, 2 ** 63 - 1]
+    rows = values + rng.choices(values, k=2000)
+    found = exact_dedup.repeated_fingerprints(spark.createDataFrame([(v,) for v in rows], "v long").repartition(5), bits).collect()
+    assert sorted(r[0] for r in found) == sorted(v for v, n in Counter(rows).items() if n > 1)
+
+
+def test_slots_keep_their_size():
+    assert exact_dedup.quotient_bits(0) == exact_dedup.quotient_bits(10 ** 8) == 10
+    assert all(n / 2 ** exact_dedup.quotient_bits(n) <= exact_dedup.SLOT_FINGERPRINTS for n in (10 ** 9, 10 ** 11, 2 ** 40))
+
+
 def test_near_duplicates_form_one_class(spark):
     rng = random.Random(5)
     original = sentence(rng, 300).split()
@@ -122,6 +136,27 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed_documents(docs).count() == sum(r["copies"] * r["n"] for r in rows)
 
 
+@pytest.mark.parametrize("power", [0.0, 0.5, 3.0])
+def test_chances_follow_lengths(spark, power):
+    """Shares taken of short and long documents, against chances found by bisection."""
+    rng = random.Random(13)
+    sizes = [rng.choice([4, 16, 64, 256]) for _ in range(6000)]
+    docs = texts_frame(spark, ["x " * n for n in sizes], source=["a"] * 6000)
+    rows = mixing.sample_to_targets(docs, share=0.4, power=power).collect()
+
+    def chances(scale):
+        return {n: min(1, scale * n ** power) for n in (4, 16, 64, 256)}
+
+    low, high = 0.0, 1.0
+    for _ in range(100):
+        scale = (low + high) / 2
+        low, high = (scale, high) if sum(n * chances(scale)[n] for n in sizes) < 0.4 * sum(sizes) else (low, scale)
+    for n, chance in chances(low).items():
+        assert sum(r["copies"] for r in rows if r["words"] == n) / sizes.count(n) == pytest.approx(chance, abs=0.05)
+    # The closing document can miss by half the longest one.
+    assert abs(sum(r["words"] * r["copies"] for r in rows) - 0.4 * sum(sizes)) <= 128
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     folder = os.environ.get("TOKENIZER_DIR")
