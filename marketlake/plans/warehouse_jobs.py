@@ -179,18 +179,19 @@ def catalog_name(wh: W.Warehouse) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", wh.root.rstrip("/").rsplit("/", 1)[-1])
 
 
-def backfill_weeks(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+def backfill_weeks(spark: SparkSession, tables_dir: str, warehouse: str | None = None, one_by_one: bool = False) -> DataFrame:
     """Replay the listed load runs in order (load_ts, then run_id) against one warehouse
     seeded with the held dimensions and an empty fact table; returns the final fact table.
 
     The run list is control data (one row per scheduled run), so it is fetched
-    to the driver; the runs are then applied in one distributed pass.
+    to the driver; the runs are then applied in one distributed pass, or each by itself
+    with ``one_by_one``, which ends in the same warehouse.
     """
     runs = (read_table(spark, tables_dir, "load_runs").select("as_of", "load_ts")
             .orderBy("load_ts", "run_id").collect())
     wh = W.Warehouse(warehouse) if warehouse else fresh_warehouse(spark, tables_dir, "backfill")
-    apply_load_runs(spark, read_table(spark, tables_dir, "lake_rows"), wh,
-                    [(r.as_of, r.load_ts) for r in runs])
+    apply = apply_load_runs_one_by_one if one_by_one else apply_load_runs
+    apply(spark, read_table(spark, tables_dir, "lake_rows"), wh, [(r.as_of, r.load_ts) for r in runs])
     return W.read_fact(spark, wh)
 
 
@@ -242,8 +243,7 @@ def rebuild_fact_all(spark: SparkSession, tables_dir: str,
     rows = typed_lake_bars(lake, keep=("year", "month", "day")).where(F.weekday("bar_date") < 5)
     facts = fact_rows(rows, W.read_dim_instrument(spark, wh), W.read_dim_date(spark, wh),
                       to_timestamp_value(load_ts))
-    W.replace_table(facts.hint("rebalance", *schemas.FACT_PARTITIONS), wh.fact_market_data,
-                    schemas.FACT_MARKET_DATA, schemas.FACT_PARTITIONS)
+    W.replace_table(facts, wh.fact_market_data, schemas.FACT_MARKET_DATA, schemas.FACT_PARTITIONS)
     return W.read_fact(spark, wh)
 
 

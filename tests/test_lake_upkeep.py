@@ -14,9 +14,10 @@ from marketlake import schemas
 from marketlake.operators import dimensions as dims
 from marketlake.operators.facts import monthly_activity
 from marketlake.operators.history import fact_differences, lake_at, lake_history
-from marketlake.plans import analytics_sql, daily_table, lake_recovery, warehouse_jobs, warehouse_sql, weekly_cycle
+from marketlake.plans import analytics_sql, daily_table, lake_jobs, lake_recovery, warehouse_jobs, warehouse_sql, weekly_cycle
 from marketlake.session import scratch_path
 from marketlake.sinks import warehouse as W
+from marketlake.sources.lake_csv import scan_dataset
 from marketlake.sources.lake_files import refresh_file_dates, scan_bar_dates
 from marketlake.sources.tables import read_table
 
@@ -199,3 +200,32 @@ def test_report_skips_partitions_and_shared_keys(spark, sf_small):
     other = instruments.where("instrument_type = 'stock'").withColumns({"symbol": F.lit("~"), "exchange": F.lit("other")})
     assert Counter(map(tuple, monthly_activity(facts, dates, instruments.unionByName(other)).collect())) == Counter(
         map(tuple, monthly_activity(facts, dates, instruments).collect()))
+
+
+def stored(spark, root, dataset):
+    return Counter(map(tuple, scan_dataset(spark, root, dataset).collect()))
+
+
+def test_compaction_leaves_compact_days_alone(spark, mixed_lake):
+    dataset = "stock/price/jp_prime"
+    rows, files = stored(spark, mixed_lake, dataset), files_below(f"{mixed_lake}/{dataset}")
+    lake_jobs.compact_lake(spark, mixed_lake, [dataset])
+    assert stored(spark, mixed_lake, dataset) == rows
+    compact = files_below(f"{mixed_lake}/{dataset}")
+    # Only the day with two files was rewritten: its new file is the first that Spark wrote.
+    assert not files and len(compact) == 1 and "day=30" in next(iter(compact))
+    lake_jobs.compact_lake(spark, mixed_lake, [dataset])
+    assert files_below(f"{mixed_lake}/{dataset}") == compact
+
+
+def test_copies_are_removed_from_csv_days(spark):
+    root, dataset = scratch_path(spark, "test-copies"), "forex/price/main"
+    bar = "2024-07-30 09:00:00+01:00,1.10,1,1,1,0, A=X,2024-07-30"
+    land(f"{root}/{dataset}", "2024-07-30", EIGHT, bar, bar)
+    land(f"{root}/{dataset}", "2024-07-30", EIGHT, bar, bar.replace("1.10", "1.1"))
+    land(f"{root}/{dataset}", "2024-07-31", EIGHT, bar)
+    rows = stored(spark, root, dataset)
+    for _ in range(2):
+        lake_jobs.dedupe_day_directories(spark, f"{root}/{dataset}", "csv")
+        assert stored(spark, root, dataset) == Counter(set(rows))
+    assert len(rows) == 3 and len(files_below(f"{root}/{dataset}")) >= 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from marketlake.operators.facts import fact_rows
 from marketlake.operators import dimensions as dims
@@ -35,9 +36,9 @@ def test_fact_load_broadcasts_both_dimensions_without_python(spark, sf_small):
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_clean_bars_aggregate_partially_before_the_shuffle(spark, sf_small):
-    plan = _plan(analytics.daily_bars(spark, sf_small))
-    assert "partial_max" in plan or "partial_min" in plan
+def test_daily_bars_shuffle_once_by_symbol_and_day(spark, sf_small):
+    exchanges = [line for line in _plan(analytics.daily_bars(spark, sf_small)).splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and re.search(r"hashpartitioning\(symbol#\d+, bar_date#\d+, \d+\)", exchanges[0])
 
 
 def test_weekly_window_pushes_a_date_text_range_to_the_scan(spark, sf_small):
