@@ -9,8 +9,10 @@ stop as soon as their next arrival is later than all its registers, so that most
 Registers are grouped into bands.  Texts that share a band are compared with two of its members by
 exact Jaccard similarity of their shingles: the one that shares most bands with others, which finds the
 original of many edited copies, and a random one.  Linked texts form a class.  That joins most copies
-cheaply.  Then every band that still holds several classes is finished: all pairs of
-its texts from different classes are compared, a large band in blocks that many tasks share.
+cheaply.  Then every band that still holds several classes is finished: its texts from different classes
+are compared.  A large band, such as pages of one template, is first split by rare shingles, as texts of
+the wanted similarity always share one of their rarest.  What stays large is compared in blocks that many
+tasks share.
 Equal word sequences are one text throughout.
 """
 
@@ -34,6 +36,8 @@ SHINGLE, SIMILAR = 5, 0.8
 BANDS, ROWS = 20, 5
 #: Shingles of a block of a band; two blocks are compared at once.
 BLOCK_SHINGLES = 100_000
+#: Counters that order shingles from rare to frequent.  Shingles may share one; that costs time, not links.
+COUNTERS = 1 << 18
 
 
 def _shingles(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,17 +182,66 @@ def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield linked(rows, np.array([0, len(rows)]))
 
 
+def _rarest(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function for shingle sets: of each, the part in which it must meet every similar set.
+
+    Similar sets of n and m shingles have at least SIMILAR * max(n, m) in common.  So whatever the order
+    of all shingles is, they share one of the first (1 - SIMILAR) * n + 1 and (1 - SIMILAR) * m + 1.
+    """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["grams"]
+            grams, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            owner, first = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+            grams = grams[np.lexsort((grams, counts[grams & (COUNTERS - 1)], owner))]
+            wanted = np.floor((1 - SIMILAR) * sizes + 1e-6).astype(np.int64) + 1
+            kept = np.arange(len(grams)) - first[owner] < wanted[owner]
+            bounds = np.concatenate([[0], np.cumsum(np.minimum(wanted, sizes))])
+            yield pa.record_batch({"print": batch["print"], "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams[kept]))})
+
+    return rarest
+
+
+def _measured(members: DataFrame, *keys: str) -> DataFrame:
+    """Groups that hold several classes, with the blocks they need and the shingles that are moved to compare them."""
+    size = F.sum("shingles")
+    groups = members.groupBy(*keys).agg(F.min("class").alias("least"), F.max("class").alias("most"), size.alias("size"))
+    blocks = F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")
+    return groups.where("least <> most").select(*keys, blocks.alias("blocks"), (blocks * F.col("size")).alias("moved"))
+
+
+def _split_by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of large groups, dealt to smaller groups wherever that moves fewer shingles."""
+    sets = sets.join(members.select("print").distinct(), "print", "left_semi")
+    counter = F.col("gram").bitwiseAND(F.lit(COUNTERS - 1))
+    counted = sets.select(F.explode("grams").alias("gram")).groupBy(counter.alias("counter")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    rare = written(sets.select("print", "grams").mapInArrow(_rarest(counts), "print long, rare array<long>"), "rare-shingles")
+
+    parts = members.join(rare, "print").select("group", "print", "class", "shingles", F.explode("rare").alias("gram"))
+    measured = written(_measured(parts, "group", "gram"), "band-parts")
+    moved = measured.groupBy("group").agg(F.sum("moved").alias("parts_moved"))
+    whole = members.join(moved, "group", "left").where("parts_moved >= moved").drop("parts_moved")
+    cheaper = measured.join(whole.select("group").distinct(), "group", "left_anti").drop("moved")
+    parts = parts.join(cheaper, ["group", "gram"]).select(F.xxhash64("group", "gram").alias("group"), "print", "class", "blocks")
+    return whole.select(parts.columns).union(parts)
+
+
 def _links_between_classes(shared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between texts that share a band but no class, from all such pairs."""
+    """Links (a, b) that join all classes which hold similar texts in a common band."""
     # The two texts of a smaller band have been compared.
     members = shared.where("n > 2").select("band", "value", "print", "shingles")
     members = members.join(classes, "print", "left").withColumn("class", F.coalesce("class", "print"))
-    bands = members.groupBy("band", "value").agg(
-        F.min("class").alias("least"), F.max("class").alias("most"), F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(bands.where("least <> most"), ["band", "value"]).withColumn("block", F.pmod(F.xxhash64("print"), "blocks").cast("int"))
+    members = written(members.join(_measured(members, "band", "value"), ["band", "value"]).withColumn("group", F.xxhash64("band", "value")), "open-bands")
+    large = members.where("blocks > 1")
+    members = members.where("blocks = 1").select("group", "print", "class", "blocks")
+    if not large.isEmpty():
+        members = members.union(_split_by_rare_shingles(large, sets))
+    members = members.withColumn("block", F.pmod(F.xxhash64("print"), "blocks").cast("int"))
     # Each block meets every other one; a single block meets itself.
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block <> other")
-    group = F.xxhash64("band", "value", F.least("block", "other"), F.greatest("block", "other"))
+    group = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
     groups = members.select("print", "class", group.alias("group")).join(sets, "print").select("group", "print", "class", "grams")
     return groups.repartition("group").sortWithinPartitions("group").mapInArrow(_group_links, "a long, b long")
 

@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import (chat_format, decontaminate, exact_dedup, language_id, mixing, near_dedup, ngram_lm, pii,
@@ -79,6 +81,40 @@ def test_all_similar_pairs_share_a_class(spark):
     assert similar and [(i, j) for i, j in similar if classes[i] != classes[j]] == []
 
 
+def test_similar_pages_of_one_template(spark, monkeypatch):
+    """Pages that share most of their words; only some of them are similar enough."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 4000)
+    rng = random.Random(14)
+    template, texts = sentence(rng, 160), []
+    for _ in range(150):
+        own = sentence(rng, rng.randrange(30, 60)).split()
+        texts.append(f"{template} {' '.join(own)}")
+        if rng.random() < 0.3:
+            own[rng.randrange(30)] = "changed"
+            texts.append(f"{template} {' '.join(own)}")
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(texts_frame(spark, texts)).collect()}
+    assert 100 < len(set(root)) < len(texts)
+    assert [classes[i] for i in range(len(texts))] == root
+
+
+def test_rarest_shingles_meet():
+    """Sets at the least similarity share one of their rarest shingles, whatever the counts."""
+    rng, counts = np.random.default_rng(3), np.random.default_rng(4).integers(0, 9, near_dedup.COUNTERS)
+    for size in range(1, 60):
+        grams = rng.integers(-2 ** 62, 2 ** 62, 2 * size)
+        common = -(-8 * size // 10)  # a subset of four fifths is just similar
+        sets = pa.record_batch({"print": [1, 2], "grams": [grams[:size].tolist(), grams[:common].tolist()]})
+        [found] = near_dedup._rarest(counts)(iter([sets]))
+        left, right = map(set, found["rare"].to_pylist())
+        assert left & right
+
+
 def test_repeated_lines_do_not_part_copies(spark):
     rng = random.Random(6)
     line, texts = sentence(rng, 10), []
