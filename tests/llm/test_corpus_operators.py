@@ -360,3 +360,28 @@ def test_chat_round_trip(spark):
     assert chat_format.unescape(found[1]["formatted"][span["start"]:span["end"]]) == turns[1][3]
     assert chat_format.read_back(found[2]["formatted"]) == [("assistant", "")]
     assert chat_format.read_back(found[None]["formatted"]) == [("", "é😀")]
+
+
+@pytest.mark.parametrize("rows", [0, 3])
+def test_empty_and_blank_tables(spark, tokenizer_path, rows):
+    """No rows, or rows without text, source and language; other columns are named like results."""
+    docs = spark.createDataFrame([(i, None, None, None, 1, 2, 3) for i in range(rows)],
+                                 "doc_id long, text string, source string, lang string, score int, words int, class_id int")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    model = quality.learn_quality(docs, labels)
+    results = {
+        "languages": language_id.predict_language(docs, language_id.language_samples(docs)),
+        "near copies": near_dedup.near_duplicate_classes(docs),
+        "copies": exact_dedup.mark_copies(docs),
+        "mix": mixing.sample_to_targets(docs),
+        "tokens": token_count.count_tokens(docs, tokenizer_path),
+        "quality": quality.score_quality(docs, model),
+        "personal data": pii.find_personal_data(docs, pii.learn_cells(docs)),
+        "model": ngram_lm.score_corpus(docs.selectExpr("*", "true as train"), "train"),
+    }
+    assert {name: frame.count() for name, frame in results.items()} == dict.fromkeys(results, rows)
+    assert decontaminate.find_leaks(docs, benchmark).count() == 0
+    assert mixing.mixed_documents(docs).columns == docs.columns
+    chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.format_conversations(chats).count() == 0
