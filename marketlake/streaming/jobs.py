@@ -238,7 +238,8 @@ def stream_daily_bar_counts(spark: SparkSession, source: str, out_root: str, che
     marked = (stream.withColumn("landed_ts", F.timestamp_seconds(wall_seconds("landed_at")))
               .withColumn("bar_date", bar_date_expr())
               .withColumn("on_time", F.coalesce(F.col("landed_at") < bound_day.cast("timestamp_ntz"), F.lit(False))))
-    counted = (marked.withWatermark("landed_ts", "0 seconds")
+    # Rows at the watermark count as too old: it stays behind the last landing, whose rows may span batches.
+    counted = (marked.withWatermark("landed_ts", "1 millisecond")
                .withColumn("deadline_ms", F.unix_date(bound_day).cast("bigint") * 86400000)
                .select("dataset", "bar_date", "deadline_ms", F.col("on_time").cast("int").alias("on_time"),
                        "landed_ts")

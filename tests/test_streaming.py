@@ -90,3 +90,17 @@ def test_lake_to_fact_restart_neither_skips_nor_repeats(spark):
     dims = W.read_dim_instrument(spark, wh).collect()
     assert sorted((r.symbol, r.instrument_type) for r in dims) == [("AAA.T", "stock"), ("BBB.T", "stock")]
     assert W.read_dim_date(spark, wh).count() == 2
+
+
+def test_daily_counts_hold_all_rows_of_a_landing_that_spans_batches(spark):
+    source = tempfile.mkdtemp(prefix="counts-src-")
+    out, ckpt = tempfile.mkdtemp(prefix="counts-"), tempfile.mkdtemp(prefix="counts-ckpt-")
+    landed = dt.datetime(2024, 7, 8, 13, 0)
+    for name in ("a", "b", "c"):
+        _land(spark, [_lake_row("stock/price/jp_prime", "AAA.T", 5, m, landed) for m in range(4)], jobs.LAKE_ROW_SCHEMA, source, name)
+    for days in (31, 62):  # Rows without a bar date only let time pass.
+        _land(spark, [(*[None] * 13, landed + dt.timedelta(days=days))], jobs.LAKE_ROW_SCHEMA, source, f"d{days}")
+    for query in jobs.stream_daily_bar_counts(spark, source, out, ckpt):
+        jobs.run_to_completion(query)
+    rows = jobs.daily_bar_counts_result(spark, out).collect()
+    assert [tuple(r) for r in rows] == [("stock/price/jp_prime", dt.date(2024, 7, 5), 12, 0)]
