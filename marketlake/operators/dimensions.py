@@ -20,10 +20,10 @@ from ..functions.parsing import date_text_between
 from .typed import typed_lake_bars
 
 
-def class_rank(asset_class: str = "asset_class"):
+def class_rank(asset_class: str | Column = "asset_class"):
     """Position of a class in the stock, forex, index precedence."""
     ranks = F.create_map(*[x for i, c in enumerate(assets.CLASS_PRECEDENCE) for x in (F.lit(c), F.lit(i))])
-    return ranks[F.col(asset_class)]
+    return ranks[F.col(asset_class) if isinstance(asset_class, str) else asset_class]
 
 
 def class_of_rank(rank: str = "r"):
