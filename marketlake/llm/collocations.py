@@ -5,20 +5,22 @@ is cheaper than to store and move it.  The index holds the word that
 stands before (and, in a second one over the reversed text, after) every position, with positions sorted by
 the words that follow.  The occurrences of a phrase are an interval of each index; looking at the words inside
 extends all phrases at once to the left or the right and counts the longer ones.  Four words
-are the longest phrase, so positions are sorted by four words and no further.
+are the longest phrase, so positions are sorted by three words at most.
 
-No phrase is frequent unless its parts are.  Shards count words, then pairs, then triples; a fixed-size bitmap of
-those that are frequent in all shards together says which longer ones to count next.  The last pass lists the
-phrases that are left, and the sums across shards decide.
+No phrase is frequent unless its parts are.  Shards count words, then pairs, triples and phrases of four, each in one
+pass; the sums across shards say which are frequent.  A fixed-size bitmap of those tells the next pass which longer ones
+to count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))
 
 
-def _pieces(texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All words of a slice, whether each begins a piece, and the text that it stands in."""
+def _pieces(texts) -> tuple[pa.Array, np.ndarray]:
+    """All words of a slice, and whether each begins a piece."""
     inside = ~_GAP[texts.data]
     edges = np.zeros(len(inside) + 1, bool)
     edges[texts.bounds] = True
@@ -46,21 +48,26 @@ def _pieces(texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     # Without the gaps, the bytes of the words follow each other.
     bounds = np.concatenate([[0], np.cumsum(ends - begins)]).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_string(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(texts.data[inside])])
-    owner = np.searchsorted(texts.bounds, begins, side="right") - 1
-    piece = np.cumsum(_BREAK[texts.data])[begins] if len(begins) else begins
-    fresh = np.ones(len(begins), bool)
-    fresh[1:] = (piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1])
-    return words, fresh, owner
+    # The first words after a break and of a text; the last entry is for those with no word after them.
+    fresh = np.zeros(len(begins) + 1, bool)
+    fresh[np.searchsorted(begins, np.flatnonzero(_BREAK[texts.data]))] = True
+    fresh[np.searchsorted(begins, texts.bounds)] = True
+    return words, fresh[:-1]
 
 
-def word_before(text: np.ndarray) -> np.ndarray:
-    """The symbol before every position, positions sorted by the ``LONGEST`` symbols from them on; the text is a ring."""
-    rank = text.astype(np.int64)
-    for width in (1, 2):
-        pairs = rank * (rank.max() + 1) + np.roll(rank, -width)
-        if width == 1:
-            rank = np.unique(pairs, return_inverse=True)[1]
-    return text[np.argsort(pairs, kind="stable") - 1]
+def _order(symbols: np.ndarray) -> np.ndarray:
+    """Positions by symbol, equal ones from left to right; numpy sorts plain numbers much faster than it ranks them."""
+    return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
+
+
+def word_before(text: np.ndarray, width: int) -> np.ndarray:
+    """The symbol before every position, positions sorted by the ``width`` symbols from them on; the text is a ring."""
+    places = np.arange(len(text))
+    for _ in range(width):
+        # What is sorted by the symbols that follow needs sorting by its own symbol only.
+        places = (places - 1) % len(text)
+        places = places[_order(text[places])]
+    return text[places - 1]
 
 
 class Intervals:
@@ -74,15 +81,15 @@ class Intervals:
 
 
 class ShardIndex:
-    """The two indexes of a shard's text, a ring of words in which 0 separates pieces."""
+    """The two indexes of a shard's text, a ring of words in which 0 separates pieces, for phrases of up to ``longest`` words."""
 
-    def __init__(self, text: np.ndarray):
-        self.neighbours = word_before(text), word_before(text[::-1])
+    def __init__(self, text: np.ndarray, longest: int = LONGEST):
+        self.neighbours = word_before(text, longest - 1), word_before(text[::-1], longest - 1)
         self.jumps = []
         for symbols in self.neighbours:
             # Where the interval begins that extends a phrase by the symbol at a position.
             jump = np.empty(len(symbols), np.int64)
-            jump[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
+            jump[_order(symbols)] = np.arange(len(symbols))
             self.jumps.append(jump)
 
     def single_words(self) -> Intervals:
@@ -97,7 +104,8 @@ class ShardIndex:
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         place = start[owner] + offset
         symbols = self.neighbours[right][place].astype(np.int64)
-        order = np.argsort(owner * (symbols.max(initial=0) + 1) + symbols, kind="stable")
+        order = _order(symbols)
+        order = order[_order(owner[order])]
         owner, symbols, place = owner[order], symbols[order], place[order]
         first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (symbols[1:] != symbols[:-1])])[:len(owner)])
         own, word = owner[first], symbols[first]
@@ -111,7 +119,8 @@ class ShardIndex:
 
 def _word_ids(lang: str, words: pa.Array, seed: int) -> np.ndarray:
     """A number for each word of a language."""
-    own, word = (hash_array(np.array(x, object), hash_key=f"{seed:016d}", categorize=False) for x in ([lang], words.to_pylist()))
+    own, word = (hash_array(x, hash_key=f"{seed:016d}", categorize=False)
+                 for x in (np.array([lang], object), words.to_numpy(zero_copy_only=False)))
     return mixed(word * np.uint64(31) + own).view(np.int64)
 
 
@@ -135,15 +144,11 @@ def _shards(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[str,
         return sum(len(words) for words, _ in held[lang])
 
     for batch in batches:
-        for texts in text_slices(batch.column(1), fold=True):
-            words, fresh, owner = _pieces(texts)
-            langs = batch.column(0).slice(texts.first, len(texts)).dictionary_encode()
-            kind = langs.indices.to_numpy()[owner]
-            for k in np.unique(kind):
-                mine = kind == k
-                held.setdefault(langs.dictionary[int(k)].as_py(), []).append((words.filter(pa.array(mine)), fresh[mine]))
-            while sum(map(size, held)) >= SHARD:
-                yield taken(max(held, key=size))
+        for lang in batch.column(0).unique():
+            for texts in text_slices(batch.column(1).filter(pc.equal(batch.column(0), lang)), fold=True):
+                held.setdefault(lang.as_py(), []).append(_pieces(texts))
+                while sum(map(size, held)) >= SHARD:
+                    yield taken(max(held, key=size))
     while held:
         yield taken(next(iter(held)))
 
@@ -156,10 +161,14 @@ def _prints(phrases: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _bitmap(keys: DataFrame, key: str) -> np.ndarray:
-    """A bitmap of the keys' lowest bits."""
-    words = keys.groupBy(F.expr(f"pmod({key}, {BITS}) div 64").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod({key}, 64) as int))")).alias("bits")).toArrow()
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    """A bitmap of the lowest bits of the phrases' hashes; the columns hold the word ids."""
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"print": _prints(np.stack([ids.to_numpy() for ids in batch.columns], axis=1))})
+
+    words = phrases.mapInArrow(prints, "print long").groupBy(F.expr(f"pmod(print, {BITS}) div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(print, 64) as int))")).alias("bits")).toArrow()
     table = np.zeros(BITS // 64, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint64)
@@ -171,24 +180,20 @@ def _maybe(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _candidates(batches: Iterator[pa.RecordBatch], seed: int, maps: list[np.ndarray]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """For each shard and length from two words on: phrases (word ids, occurrences) that may be frequent.
+def _candidates(batches: Iterator[pa.RecordBatch], seed: int, maps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each shard, the phrases (word ids, occurrences) one word longer than the last map's, with all their parts in the maps.
 
-    ``maps`` are the bitmaps of frequent phrases of one word, two words and so on.  The longest phrases are
-    those one word longer than the last map's, with all their parts in it.
+    ``maps`` are the bitmaps of frequent phrases of one word, two words and so on.
     """
     for _, _, ids, text in _shards(batches, seed):
-        index, levels = ShardIndex(text), []
+        index = ShardIndex(text, len(maps) + 1)
         found = index.single_words()
         for length, table in enumerate(maps, 1):
             right = length % 2 == 0
             found = index.extended(found.where(_maybe(table, _prints(ids[found.words]))), right)
             end = found.words[:, 1:] if right else found.words[:, :-1]
             found = found.where(_maybe(table, _prints(ids[end])))
-            if length < len(maps):
-                found = found.where(_maybe(maps[length], _prints(ids[found.words])))
-            levels.append((ids[found.words], found.sizes.astype(np.int64)))
-        yield levels
+        yield ids[found.words], found.sizes.astype(np.int64)
 
 
 def _numbered_words(texts: DataFrame) -> tuple[DataFrame, int]:
@@ -210,26 +215,24 @@ def frequent_phrases(docs: DataFrame, least: int, text_col: str = "text", lang_c
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.col(text_col))
     ship_package(docs.sparkSession)
     words, seed = _numbered_words(texts)
-    maps = [_bitmap(words.where(F.col("n") >= least), "id")]
-
-    def longest_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for levels in _candidates(batches, seed, maps):
-            phrases, sizes = levels[-1]
-            yield pa.record_batch({"print": _prints(phrases), "n": sizes})
+    common = words.where(F.col("n") >= least)
+    levels, maps = [common.select(F.array("id").alias("phrase"), "n")], [_bitmap(common.select("id"))]
+    places = [f"word{k}" for k in range(1, LONGEST + 1)]
 
     def phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for levels in _candidates(batches, seed, maps):
-            for phrases, sizes in levels:
-                bounds = np.arange(len(phrases) + 1, dtype=np.int32) * phrases.shape[1]
-                yield pa.record_batch({"phrase": pa.ListArray.from_arrays(pa.array(bounds), pa.array(phrases.ravel())), "n": sizes})
-
-    # A shard's counts are sums already: aggregating once more before the shuffle would only fill memory.
-    while len(maps) < LONGEST - 1:
-        counts = texts.mapInArrow(longest_counts, "print long, n long").repartition("print").groupBy("print").agg(F.sum("n").alias("n"))
-        maps.append(_bitmap(counts.where(F.col("n") >= least), "print"))
-    phrases = texts.mapInArrow(phrase_counts, "phrase array<long>, n long").repartition("phrase").groupBy("phrase").agg(F.sum("n").alias("n"))
-    common = words.where(F.col("n") >= least).select(F.array("id").alias("phrase"), "n")
-    return words, written(phrases.where(F.col("n") >= least).unionByName(common), "phrases")
+        for phrases, sizes in _candidates(batches, seed, maps):
+            none = pa.nulls(len(sizes), pa.int64())
+            columns = [pa.array(phrases[:, k]) if k < phrases.shape[1] else none for k in range(LONGEST)]
+            yield pa.record_batch([*columns, pa.array(sizes)], [*places, "n"])
+
+    for length in range(2, LONGEST + 1):
+        # A shard's counts are sums already: aggregating once more before the shuffle would only fill memory.
+        counts = texts.mapInArrow(phrase_counts, ", ".join(f"{c} long" for c in [*places, "n"])).repartition(*places)
+        found = written(counts.groupBy(*places).agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
+        levels.append(found.select(F.array(*places[:length]).alias("phrase"), "n"))
+        if length < LONGEST:
+            maps.append(_bitmap(found.select(*places[:length])))
+    return words, reduce(DataFrame.unionByName, levels)
 
 
 def collocations(docs: DataFrame, least: int = 30, most: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,17 @@ def test_shard_intervals_count_occurrences():
         found = index.extended(found, right)
         runs = Counter(tuple(text[i:i + length].tolist()) for i in range(len(text) - length + 1))
         assert dict(zip(map(tuple, found.words.tolist()), found.sizes.tolist())) == {run: n for run, n in runs.items() if 0 not in run}
+
+
+@pytest.mark.parametrize("longest", [2, 3, 4])
+def test_a_pass_counts_phrases_of_one_length(longest):
+    """Shorter phrases have been counted before; listing them again costs more than the new ones."""
+    choice = random.Random(6)
+    texts = [" ".join(choice.choice("abcd") for _ in range(50)) for _ in range(20)]
+    batch = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
+    full = np.full(1, -1).view(np.uint64)
+    [(phrases, sizes)] = collocations._candidates(iter([batch]), 0, [full] * (longest - 1))
+    ids = dict(zip("abcd", collocations._word_ids("en", pa.array(list("abcd")), 0).tolist()))
+    runs = Counter(tuple(ids[word] for word in text.split()[i:i + longest]) for text in texts for i in range(51 - longest))
+    assert len(phrases) == len(runs)
+    assert dict(zip(map(tuple, phrases.tolist()), sizes.tolist())) == runs
